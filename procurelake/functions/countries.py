@@ -21,8 +21,21 @@ EXTRA_ALIASES = {
 }
 
 
+_ISO_CACHE: list[tuple[str, str, str]] = []
+
+
 def _iso_countries(spark: SparkSession) -> list[tuple[str, str, str]]:
-    """(alpha-2, alpha-3, English name) for every ISO 3166-1 code the JDK knows."""
+    """(alpha-2, alpha-3, English name) for every ISO 3166-1 code the JDK knows.
+
+    Read once per process: the list is fixed by the JDK, and reading it costs
+    several hundred calls into the JVM.
+    """
+    if not _ISO_CACHE:
+        _ISO_CACHE.extend(_read_iso_countries(spark))
+    return list(_ISO_CACHE)
+
+
+def _read_iso_countries(spark: SparkSession) -> list[tuple[str, str, str]]:
     jvm = spark.sparkContext._jvm
     locale = jvm.java.util.Locale
     english = locale.ENGLISH

@@ -43,6 +43,20 @@ _EXTENSION = r"(?i)[\s,;]*(ext\.?|extension|x|#)\s*[0-9]+\s*$"
 _ALLOWED = r"^\+?[0-9 ()./\-]+$"
 
 
+def plausible_number_pattern() -> str:
+    """Calling code followed by a national number of a possible length, as one regex.
+
+    Regions sharing a calling code pool their lengths. No calling code in the
+    rules is a prefix of another, so at most one alternative can match.
+    """
+    lengths: dict[str, tuple[int, int]] = {}
+    for code, _, _, lo, hi in DIALLING_RULES.values():
+        old = lengths.get(code, (lo, hi))
+        lengths[code] = (min(lo, old[0]), max(hi, old[1]))
+    codes = sorted(lengths, key=lambda c: (-len(c), c))
+    return "^(?:" + "|".join(f"{c}[0-9]{{{lengths[c][0]},{lengths[c][1]}}}" for c in codes) + r")\z"
+
+
 def _map(values: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in sorted(values.items()) for x in kv])
 
@@ -74,22 +88,5 @@ def normalize_phone(phone: Column | str, region: Column | str) -> Column:
         .otherwise(F.concat(cc, national))
     )
 
-    codes = sorted({v[0] for v in DIALLING_RULES.values()}, key=len, reverse=True)
-    code = F.coalesce(*[F.when(F.startswith(full, F.lit(c)), F.lit(c)) for c in codes])
-    lengths = {}
-    for c, _, _, lo, hi in DIALLING_RULES.values():
-        old = lengths.get(c, (lo, hi))
-        lengths[c] = (min(lo, old[0]), max(hi, old[1]))
-    nsn = F.substr(full, F.length(code) + 1)
-    lo = F.element_at(_map({c: v[0] for c, v in lengths.items()}), code)
-    hi = F.element_at(_map({c: v[1] for c, v in lengths.items()}), code)
-
-    ok = (
-        r.isNotNull()
-        & cc.isNotNull()
-        & text.rlike(_ALLOWED)
-        & code.isNotNull()
-        & (F.length(nsn) >= lo)
-        & (F.length(nsn) <= hi)
-    )
-    return F.when(ok, F.concat(F.lit("+"), code, nsn))
+    ok = r.isNotNull() & cc.isNotNull() & text.rlike(_ALLOWED) & full.rlike(plausible_number_pattern())
+    return F.when(ok, F.concat(F.lit("+"), full))

@@ -55,7 +55,10 @@ def fold_to_ascii(col: Column | str) -> Column:
     """Unicode compatibility decomposition, then deletion of non-ASCII characters."""
     src, dst, multi = fold_tables()
     c = _col(col).cast("string")
-    expansions = F.create_map(*[F.lit(x) for kv in sorted(multi.items()) for x in kv])
+    # One literal string parsed into a map on the JVM (folded to a constant once);
+    # \x01 separates entries and \x02 key from value, neither occurs in the table.
+    packed = "\x01".join(f"{k}\x02{v}" for k, v in sorted(multi.items()))
+    expansions = F.str_to_map(F.lit(packed), F.lit("\x01"), F.lit("\x02"))
     char_class = "[" + "".join(sorted(multi)).replace("\\", "\\\\").replace("]", "\\]").replace("^", "\\^").replace("-", "\\-") + "]"
     expanded = F.array_join(
         F.transform(F.split(c, ""), lambda ch: F.coalesce(F.element_at(expansions, ch), ch)), ""
@@ -82,7 +85,7 @@ def normalize_text(col: Column | str) -> Column:
     s = fold_to_ascii(col)
     s = F.regexp_replace(s, rf"[^A-Za-z0-9{_WS}\-']", " ")
     s = F.trim(F.regexp_replace(s, rf"[{_WS}]+", " "))
-    return F.when(s != "", title_case(s))
+    return F.nullif(title_case(s), F.lit(""))
 
 
 # An address: one '@', no whitespace, text before it, a dot inside the part after it.

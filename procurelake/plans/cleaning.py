@@ -8,6 +8,7 @@ callers decide what to store.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -228,13 +229,11 @@ def incident_quarantine(checked: DataFrame, run_ts: dt.datetime | None = None) -
 # --------------------------------------------------------------------------- suppliers
 
 
-def standardize_suppliers(suppliers: DataFrame, correct_spelling: bool = True) -> DataFrame:
-    """Normalise every supplier column; raw values stay in ``raw_<column>``.
+def normalize_supplier_fields(suppliers: DataFrame) -> DataFrame:
+    """Row-by-row normalisation; raw values stay in ``raw_<column>``.
 
-    Text -> ASCII title case; dates parsed; optionally rare city and country
-    spellings corrected against frequent ones (counted over all rows); country
-    code resolved from the country; phone in E.164 with that region; e-mail
-    lower-cased or NULL; ``last_change_date`` = updated_at, else created_at.
+    Text -> ASCII title case, dates parsed, e-mail lower-cased or NULL and
+    ``last_change_date`` = updated_at, else created_at. Needs no other row.
     """
     df = suppliers.select(
         *[F.col(c) for c in suppliers.columns],
@@ -244,13 +243,34 @@ def standardize_suppliers(suppliers: DataFrame, correct_spelling: bool = True) -
         df = df.withColumn(c, normalize_text(c))
     for c in ("created_at", "updated_at"):
         df = df.withColumn(c, parse_date(c))
+    df = df.withColumn("contact_email", normalize_email("contact_email"))
+    return df.withColumn("last_change_date", F.coalesce("updated_at", "created_at"))
+
+
+def standardize_suppliers(
+    suppliers: DataFrame,
+    correct_spelling: bool = True,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Normalise every supplier column; raw values stay in ``raw_<column>``.
+
+    Row-by-row normalisation first (:func:`normalize_supplier_fields`), then
+    optionally rare city and country spellings corrected against frequent ones
+    (counted over all rows), the country code resolved from the country and the
+    phone put in E.164 with that region.
+
+    ``stage`` is applied to the row-normalised frame before the spelling
+    correction reads it several times; passing ``DataFrame.checkpoint`` stores
+    it once instead of recomputing (and re-planning) the text rules per branch.
+    """
+    df = normalize_supplier_fields(suppliers)
+    if stage is not None:
+        df = stage(df)
     if correct_spelling:
         df = correct_by_frequency(df, "city")
         df = correct_by_frequency(df, "country")
     df = resolve_country_code(df, "country", "_code").withColumn("country_code", F.col("_code")).drop("_code")
-    df = df.withColumn("phone_number", normalize_phone("phone_number", "country_code"))
-    df = df.withColumn("contact_email", normalize_email("contact_email"))
-    return df.withColumn("last_change_date", F.coalesce("updated_at", "created_at"))
+    return df.withColumn("phone_number", normalize_phone("phone_number", "country_code"))
 
 
 def supplier_survivorship(standardized: DataFrame) -> DataFrame:
@@ -270,10 +290,21 @@ class SupplierCleaning:
 
 
 def clean_suppliers(
-    suppliers: DataFrame, run_ts: dt.datetime | None = None, correct_spelling: bool = True
+    suppliers: DataFrame,
+    run_ts: dt.datetime | None = None,
+    correct_spelling: bool = True,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> SupplierCleaning:
-    """Normalise, correct, deduplicate and map the supplier master."""
-    ranked = supplier_survivorship(standardize_suppliers(suppliers, correct_spelling))
+    """Normalise, correct, deduplicate and map the supplier master.
+
+    ``stage`` (for example ``DataFrame.checkpoint``) is applied to the
+    row-normalised and to the standardised frame, each of which is read by
+    several branches (self-joins for correction, survivorship and the id map).
+    """
+    standardized = standardize_suppliers(suppliers, correct_spelling, stage)
+    if stage is not None:
+        standardized = stage(standardized)
+    ranked = supplier_survivorship(standardized)
     clean = ranked.where(F.col(SURVIVOR_FLAG)).select(*SUPPLIER_COLUMNS)
     stamp = F.lit(run_ts).cast("timestamp") if run_ts else F.current_timestamp()
     quarantine = ranked.where(~F.col(SURVIVOR_FLAG)).select(

@@ -344,7 +344,13 @@ def correct_city_spelling(
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.standardize_suppliers(with_row_id(_suppliers(spark, data_dir)), correct_spelling=False)
+    return cleaning.standardize_suppliers(
+        with_row_id(_suppliers(spark, data_dir)), correct_spelling=False, stage=_store_once
+    )
+
+
+def _store_once(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
 
 
 def supplier_survivors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -410,7 +416,7 @@ def supplier_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_suppliers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Clean supplier master; quarantine and id map are stored beside it."""
-    result = cleaning.clean_suppliers(with_row_id(_suppliers(spark, data_dir)))
+    result = cleaning.clean_suppliers(with_row_id(_suppliers(spark, data_dir)), stage=_store_once)
     store = _store(spark, warehouse)
     store.write(result.quarantine, "quarantine_suppliers")
     store.write(result.id_map, "supplier_id_map")

@@ -12,6 +12,10 @@ from procurelake.plans import cleaning
 from procurelake.sources.raw import RawInputs, read_inputs
 
 
+def _store_once(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 class Layers:
     """Every table of one run as a lazy DataFrame.
 
@@ -31,7 +35,10 @@ class Layers:
     # ---------------------------------------------------------------- clean layer
     @cached_property
     def supplier_cleaning(self) -> cleaning.SupplierCleaning:
-        return cleaning.clean_suppliers(self.raw.suppliers, self.run_ts)
+        # The normalised suppliers feed self-joins (spelling correction,
+        # survivorship, id map); storing them once in the shared checkpoint
+        # folder keeps the text rules from running, and being planned, per branch.
+        return cleaning.clean_suppliers(self.raw.suppliers, self.run_ts, stage=_store_once)
 
     @cached_property
     def clean_suppliers(self) -> DataFrame:
