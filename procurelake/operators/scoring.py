@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.operators.grouping import null_safe_join
@@ -112,3 +112,29 @@ def lookup_scores(
     if supplier_id is not None:
         out = out.where(F.col("supplier_id") == F.lit(int(supplier_id)))
     return out.orderBy(*_report_order()).limit(int(limit))
+
+
+def score_trend(ranked_in_year: DataFrame, rank: str = "rank_in_year") -> DataFrame:
+    """Each supplier-year beside the supplier's previous scored year.
+
+    ``score_change`` and ``rank_change`` compare with that year (a positive
+    rank change is a fall in the ranking); ``falling`` flags a lower score.
+    The window is partitioned by supplier, and a supplier has one row per
+    active year, so no partition grows with the order volume.
+    """
+    w = Window.partitionBy("supplier_id").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_score = F.lag("supplier_score").over(w)
+    prev_rank = F.lag(rank).over(w)
+    return ranked_in_year.select(
+        "supplier_id",
+        "year",
+        "supplier_score",
+        F.col(rank),
+        prev_year.alias("previous_year"),
+        prev_score.alias("previous_score"),
+        prev_rank.alias("previous_rank"),
+        (F.col("supplier_score") - prev_score).alias("score_change"),
+        (F.col(rank) - prev_rank).alias("rank_change"),
+        (F.col("supplier_score") < prev_score).alias("falling"),
+    )

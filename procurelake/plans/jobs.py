@@ -631,6 +631,16 @@ def rank_suppliers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("supplier_id", "year", "supplier_score", "rank_in_year")
 
 
+def supplier_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each supplier's score and rank within the year.
+
+    Flags suppliers whose score fell since their previous scored year.
+    """
+    scores = Layers.from_folder(spark, data_dir).supplier_scores
+    ranked = scoring.rank_suppliers(scores, by=["year"], out="rank_in_year")
+    return scoring.score_trend(ranked)
+
+
 def within_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with spend normalised and ranks taken within each year."""
     yearly = Layers.from_folder(spark, data_dir).supplier_yearly
