@@ -433,7 +433,7 @@ def dim_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every raw order tagged with its first failed rule; headers and quarantine stored."""
-    layers = _layers(spark, data_dir, "checked_orders")
+    layers = Layers.from_folder(spark, data_dir)
     store = _store(spark, warehouse)
     store.write(layers.headers, "silver_orders")
     store.write(layers.order_quarantine, "quarantine_silver_orders")
@@ -460,7 +460,7 @@ def clean_incidents(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per source and reason, with their share of the source's input."""
-    layers = _layers(spark, data_dir, "checked_orders", "checked_items", "checked_incidents")
+    layers = _layers(spark, data_dir, "checked_items", "checked_incidents")
     parts = []
     for source, checked in (
         ("orders", layers.checked_orders),

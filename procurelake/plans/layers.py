@@ -46,7 +46,9 @@ class Layers:
 
     @cached_property
     def checked_orders(self) -> DataFrame:
-        return cleaning.check_orders(self.raw.orders, self.raw.suppliers)
+        # Headers, lines, incident checks and quarantine all read the checked
+        # orders; storing them once runs the order rules a single time.
+        return _store_once(cleaning.check_orders(self.raw.orders, self.raw.suppliers))
 
     @cached_property
     def order_checks(self) -> DataFrame:
