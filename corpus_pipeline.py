@@ -24,7 +24,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents that a decision list learned from quality labels rejects."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     labelled = quality_rules.labelled_statistics(docs, labels)
-    rules = quality_rules.learn_decision_list(labelled, Stages(spark, "quality"))
+    rules = quality_rules.learn_decision_list(labelled)
     return quality_rules.judge(docs, rules).where("rejected_by is null").select(*_columns(docs))
 
 

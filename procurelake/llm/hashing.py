@@ -8,6 +8,7 @@ code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -43,37 +44,58 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def _hash_chunk(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` and where they start; it must end in a blank."""
-    raw = np.frombuffer(data, dtype=np.uint8)
+@dataclass(frozen=True)
+class Words:
+    """The words of some consecutive texts.
+
+    Those of the i-th text are ``hashes[bounds[i]:bounds[i + 1]]``; ``first`` is the
+    index of the group's first text. ``starts`` are places in ``raw``, the texts' bytes.
+    """
+
+    first: int
+    hashes: np.ndarray
+    prefixes: np.ndarray | None
+    starts: np.ndarray
+    bounds: np.ndarray
+    raw: np.ndarray
+
+
+def _hash_chunk(first: int, parts: list[bytes], separators: bytes, prefix: int) -> Words:
+    raw = np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)
     inside = np.ones(256, dtype=bool)
-    inside[list(BLANKS)] = False
+    inside[list(separators)] = False
     edges = np.flatnonzero(np.diff(inside[raw], prepend=False))
     starts, ends = edges[::2], edges[1::2]
     up, down = _powers(max(2 * _CHUNK, 1 << (len(raw) - 1).bit_length()))
     total = np.zeros(len(raw) + 1, dtype=_U)
     np.cumsum(_byte_values()[raw] * up[: len(raw)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), starts
+    until = lambda stops: mix((total[stops] - total[starts]) * down[starts])
+    begins = np.cumsum([0] + [len(p) + 1 for p in parts])
+    prefixes = until(np.minimum(starts + prefix, ends)) if prefix else None
+    return Words(first, until(ends), prefixes, starts, np.searchsorted(starts, begins), raw)
 
 
-def word_hashes(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For groups of texts: index of the first, hashes of all their words, word bounds.
+def word_tables(texts: list[str | None], separators: bytes = BLANKS, prefix: int = 0) -> Iterator[Words]:
+    """The words of all texts, some megabytes at a time.
 
-    Words are runs of characters other than blanks, with A-Z lower-cased. The words
-    of the group's i-th text are ``hashes[bounds[i]:bounds[i + 1]]``. NULL has none.
+    Words are runs of characters other than ``separators``, with A-Z lower-cased. NULL has
+    none. ``prefix`` asks for hashes of so many first bytes of each word as well. Line feed
+    must be a separator.
     """
     first, parts, size = 0, [], 0
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "surrogatepass")
-        parts.append(data)
-        size += len(data) + 1
+        parts.append((text or "").encode("utf-8", "surrogatepass"))
+        size += len(parts[-1]) + 1
         if size >= _CHUNK or i == len(texts) - 1:
-            hashes, starts = _hash_chunk(b"\n".join(parts) + b"\n")
-            begins = np.cumsum([0] + [len(p) + 1 for p in parts])
-            yield first, hashes, np.searchsorted(starts, begins)
+            yield _hash_chunk(first, parts, separators, prefix)
             first, parts, size = i + 1, [], 0
 
 
+def word_hashes(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``first, hashes, bounds`` of ``word_tables`` for words between blanks."""
+    return ((w.first, w.hashes, w.bounds) for w in word_tables(texts))
+
+
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of all ``width``-word runs; a shorter text is one run."""
     if not len(words):

@@ -7,10 +7,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm import decontamination, near_duplicates, packing, quality_rules, surrogates, url_filter
+from procurelake.llm import (
+    class_model,
+    decontamination,
+    near_duplicates,
+    packing,
+    quality_rules,
+    surrogates,
+    toxicity,
+    url_filter,
+)
 from procurelake.sources.staging import Stages
 
 URL_RULES = (
@@ -33,9 +42,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether quality rules keep it."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    stages = Stages(spark, "quality")
     labelled = quality_rules.labelled_statistics(docs, _table(spark, data_dir, "labels"))
-    judged = quality_rules.judge(docs, quality_rules.learn_decision_list(labelled, stages))
+    judged = quality_rules.judge(docs, quality_rules.learn_decision_list(labelled))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -79,3 +87,28 @@ def surrogate_texts(spark: SparkSession, data_dir: str, key: str = "corpus") ->
     """Every document with its personal data replaced by surrogates."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key, Stages(spark, "surrogates"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A stable remainder of the document id, for holding documents back from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor, F.lit(0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = _remainder(3) == 1
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = toxicity.score(docs, model)
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "worst_sentence", "worst_score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a class model of six sevenths of them."""
+    docs, stages = _table(spark, data_dir, "documents"), Stages(spark, "class_model")
+    held_out = _remainder(7) == 2
+    model, counts = class_model.fit(docs.where(~held_out), stages)
+    return class_model.score(docs, model, counts, stages).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -9,15 +9,14 @@ list is a plain ``CASE WHEN`` expression, so scoring a corpus needs no shuffle.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.llm.expressions import BLANK, let, words
-from procurelake.sources.staging import Stages
 
 SYMBOLS = "#*$%&|<>"
 
@@ -106,33 +105,26 @@ class DecisionList:
         return found
 
 
-def _counts(rows: DataFrame) -> dict[tuple[str, int], tuple[int, int]]:
-    """(bad, good) rows per feature and bin: features x bins values at most."""
-    long = rows.unpivot(["bad"], list(FEATURES), "feature", "bin")
-    grouped = long.groupBy("feature", "bin").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
-    return {(r.feature, r.bin): (r.bad, r.good) for r in grouped.collect()}
-
-
-def _best_condition(counts: dict, cuts: dict[str, list[float]]) -> tuple[Condition | None, int, int]:
-    """The condition with the highest information gain on the rows counted."""
-    total = [sum(v[k] for (f, _), v in counts.items() if f == next(iter(FEATURES))) for k in (0, 1)]
-    information = lambda bad, good: math.log2((bad + 1) / (bad + good + 2))
-    best, gain = (None, *total), 1e-9
+def _best_condition(values: dict[str, np.ndarray], bad: np.ndarray, cuts: dict[str, np.ndarray]) -> Condition | None:
+    """The condition with the highest information gain on these rows, if any gains."""
+    information = lambda b, n: np.log2((b + 1) / (n + 2))
+    best, gain = None, 1e-9
     for feature, edges in cuts.items():
-        below = [0, 0]
-        for i, edge in enumerate(edges):
-            below = [below[k] + counts.get((feature, i), (0, 0))[k] for k in (0, 1)]
-            for above in (False, True):
-                bad, good = (total[0] - below[0], total[1] - below[1]) if above else below
-                new = bad * (information(bad, good) - information(*total))
-                if new > gain:
-                    best, gain = (Condition(feature, above, edge), bad, good), new
+        order = np.argsort(values[feature], kind="stable")
+        below = np.searchsorted(values[feature][order], edges, side="right")
+        bad_below = np.concatenate([[0], np.cumsum(bad[order])])[below]
+        for above, b, n in ((False, bad_below, below), (True, bad.sum() - bad_below, len(bad) - below)):
+            gains = b * (information(b, n) - information(bad.sum(), len(bad)))
+            if len(gains) and gains.max() > gain:
+                # Of equal cuts, the one that rejects least: it is kindest to good rows.
+                ties = np.flatnonzero(gains == gains.max())
+                best, gain = Condition(feature, above, float(edges[ties[-1 if above else 0]])), gains.max()
     return best
 
 
 def learn_decision_list(
     labelled: DataFrame,
-    stages: Stages,
+    max_rows: int = 20_000,
     bins: int = 64,
     max_rules: int = 8,
     max_conditions: int = 4,
@@ -140,52 +132,45 @@ def learn_decision_list(
 ) -> DecisionList:
     """Learn which statistics mark the rows whose ``bad`` is 1.
 
-    ``labelled`` has the columns of ``text_statistics`` and ``bad`` (0 or 1).
-    Every third row is held back for pruning. A rule must reach
-    ``least_precision`` there, so that good documents are kept. An empty table,
-    or one without bad rows, gives an empty list.
+    ``labelled`` has the columns of ``text_statistics`` and ``bad`` (0 or 1). At most
+    ``max_rows`` rows, six numbers each, are fitted on the driver. Every third row is held
+    back for pruning. A rule must reach ``least_precision`` there, so that good documents
+    are kept. An empty table, or one without bad rows, gives an empty list.
     """
-    values = labelled.where("bad is not null").select("bad", *(f().alias(n) for n, f in FEATURES.items()))
-    values = stages.store(values)
-    steps = [i / bins for i in range(1, bins)]
-    found = values.agg(*(F.percentile(n, F.array(*map(F.lit, steps))).alias(n) for n in FEATURES)).first()
-    cuts = {n: sorted(set(found[n] or ())) for n in FEATURES}
-
-    def binned(name: str) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda c: c < F.col(name))) if cuts[name] else F.lit(0)
-
-    held = F.pmod(F.xxhash64(*FEATURES), F.lit(3)) == 0
-    rows = stages.store(values.select("bad", held.alias("held"), *(binned(n).alias(n) for n in FEATURES)))
-
-    def holds(rule: list[Condition]) -> Column:
-        tests = (F.col(c.feature) > cuts[c.feature].index(c.threshold) for c in rule)
-        return reduce(Column.__and__, (t if c.above else ~t for c, t in zip(rule, tests)), F.lit(True))
+    rows = labelled.where("bad is not null").select("bad", *(f().alias(n) for n, f in FEATURES.items())).limit(max_rows)
+    data = np.array(sorted(map(tuple, rows.collect())), dtype=float).reshape(-1, 1 + len(FEATURES))
+    bad, values = data[:, 0].astype(int), dict(zip(FEATURES, data[:, 1:].T))
+    held = np.arange(len(bad)) % 3 == 0
+    steps = np.arange(1, bins) / bins
+    cuts = {n: np.unique(np.quantile(v, steps)) if len(v) else v for n, v in values.items()}
+    # Most values may be zero; cuts among the different values reach the rest.
+    cuts = {n: np.union1d(c, np.quantile(np.unique(values[n]), steps)) if len(c) else c for n, c in cuts.items()}
+    left = np.ones(len(bad), dtype=bool)
+
+    def holds(rule: list[Condition]) -> np.ndarray:
+        tests = (values[c.feature] > c.threshold if c.above else values[c.feature] <= c.threshold for c in rule)
+        return reduce(np.logical_and, tests, left)
 
     rules: list[tuple[Condition, ...]] = []
-    left = rows
     while len(rules) < max_rules:
         rule: list[Condition] = []
         while len(rule) < max_conditions:
-            condition, bad, good = _best_condition(_counts(left.where(~F.col("held") & holds(rule))), cuts)
+            covered = holds(rule) & ~held
+            condition = _best_condition({n: v[covered] for n, v in values.items()}, bad[covered], cuts)
             if condition is None:
                 break
             rule.append(condition)
-            if not good:
-                break
-        if not rule:
+        # Drop last conditions while that is no worse on the rows held back.
+        tests = [(bad[holds(rule[:n]) & held], n) for n in range(1, len(rule) + 1)]
+        scores = [((2 * b.sum() - len(b)) / (len(b) + 1), -n) for b, n in tests]
+        if not scores:
             break
-        tries = [rule[:n] for n in range(1, len(rule) + 1)]
-        tested = left.where("held").agg(
-            *(F.coalesce(F.sum(F.when(holds(t), F.col("bad") if b else 1 - F.col("bad"))), F.lit(0)) for t in tries for b in (1, 0))
-        ).first()
-        worth = [((tested[2 * i] - tested[2 * i + 1]) / (tested[2 * i] + tested[2 * i + 1] + 1), -i) for i in range(len(tries))]
-        keep = -max(worth)[1]
-        bad, good = tested[2 * keep], tested[2 * keep + 1]
-        if bad == 0 or bad < least_precision * (bad + good):
+        kept = rule[: -max(scores)[1]]
+        found = bad[holds(kept) & held]
+        if not found.sum() or found.mean() < least_precision:
             break
-        rules.append(tuple(tries[keep]))
-        left = left.where(~holds(tries[keep]))
-    stages.drop(values, rows)
+        rules.append(tuple(kept))
+        left &= ~holds(kept)
     return DecisionList(tuple(rules))
 
 
