@@ -35,7 +35,7 @@ def _byte_values() -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     up, down = (np.full(n, base, dtype=_U) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
     for p in (up, down):
@@ -66,7 +66,7 @@ def _hash_chunk(first: int, parts: list[bytes], separators: bytes, prefix: int)
     inside[list(separators)] = False
     edges = np.flatnonzero(np.diff(inside[raw], prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(2 * _CHUNK, 1 << (len(raw) - 1).bit_length()))
+    up, down = powers(max(2 * _CHUNK, 1 << (len(raw) - 1).bit_length()))
     total = np.zeros(len(raw) + 1, dtype=_U)
     np.cumsum(_byte_values()[raw] * up[: len(raw)], out=total[1:])
     until = lambda stops: mix((total[stops] - total[starts]) * down[starts])

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from procurelake.llm import (
     class_model,
     decontamination,
+    licenses,
     near_duplicates,
     packing,
     quality_rules,
+    repeated_text,
     surrogates,
     toxicity,
     url_filter,
@@ -112,3 +114,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_model.score(docs, model, counts, stages).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their family."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.find_notices(spark, docs, licenses.fit(spark, docs))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    found = repeated_text.remove_repeats(_table(spark, data_dir, "documents"), Stages(spark, "repeats"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

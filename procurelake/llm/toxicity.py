@@ -76,7 +76,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 4000, steps: i
     return _fit_rows(sorted(tuple(r) for r in rows if r.features), totals, steps)
 
 
-def _fit_rows(rows: list[tuple], totals: dict[int, int], steps: int, rate: float = 0.1, damping: float = 0.001, ridge: float = 1e-5) -> ToxicityModel:
+def _fit_rows(rows: list[tuple], totals: dict[int, int], steps: int, rate: float = 0.1, damping: float = 1e-4, ridge: float = 1e-5) -> ToxicityModel:
     """Adam over the noisy-or likelihood.
 
     A document's log-chance of being clean is minus the sum of softplus over its sentences.
