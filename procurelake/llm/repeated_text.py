@@ -73,8 +73,11 @@ def anchors(parts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, chosen - start, before, after, runs[chosen], around
 
 
-def suffix_array(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
-    """All suffixes in the order of at least their first ``depth`` bytes."""
+def suffix_array(data: np.ndarray, depth: int = LENGTH, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Suffixes in the order of at least their first ``depth`` bytes.
+
+    All of them, or at least those that start at ``wanted``.
+    """
     n = len(data)
     changes = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)
     nearest = changes[np.searchsorted(changes, np.arange(n))]
@@ -85,6 +88,10 @@ def suffix_array(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     # First stage: sort the suffixes that are smaller than their successor, eight bytes
     # at a time, as long as some are equal.
     direct = np.flatnonzero(rising)
+    if wanted is not None:
+        # Each suffix is placed by the next directly sorted one; the others serve nobody.
+        needed = np.unique(np.searchsorted(direct, wanted))
+        direct = direct[needed[needed < len(direct)]]
     padded = np.append(data, np.zeros(depth + 16, dtype=np.uint8))
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     key = lambda at: np.ascontiguousarray(words[at]).view(">u8").ravel().astype(np.uint64)
@@ -138,7 +145,7 @@ def repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[n
     sizes = np.array([len(t) for t in texts])
     owner = np.repeat(np.arange(len(texts)), sizes)
     within = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order = suffix_array(data)
+    order = suffix_array(data, LENGTH, np.flatnonzero(np.repeat(sizes, sizes) - within >= LENGTH))
     order = order[sizes[owner[order]] - within[order] >= LENGTH]
     rows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
     alike = np.concatenate([[False]] + [(rows[order[i + 1 : i + 1 + 65536]] == rows[order[i : i + 65536][: len(order) - i - 1]]).all(axis=1) for i in range(0, len(order) - 1, 65536)])
