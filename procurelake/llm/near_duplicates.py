@@ -7,8 +7,9 @@ form bands; documents that share a band are candidates, and only pairs whose ful
 shingle sets agree are linked.
 
 No step lists all pairs of a group. Texts with equal shingle sets count as one. Each
-bucket first compares its members with its smallest id alone. That joins groups of
-copies; afterwards only pairs that lie in one bucket but in different groups are left.
+bucket first compares its members with one of them, drawn anew a few times. That joins
+groups of copies; afterwards only pairs that lie in one bucket but in different groups are
+left.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.llm.components import connected_components
+from procurelake.llm.expressions import bit_positions, has_bit
 from procurelake.llm.hashing import mix, shingles, word_hashes
 from procurelake.sources.staging import Stages
 
@@ -31,6 +33,10 @@ from procurelake.sources.staging import Stages
 BANDS, ROWS = 32, 6
 PLACES = 1 << 20
 
+#: How often each bucket is compared with one of its members before pairs are listed.
+LEADERS = 3
+ID_BITS = 1 << 22
+
 
 @lru_cache(maxsize=1)
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +132,7 @@ def near_duplicates(
 
     # Buckets with at least two different texts, and their members.
     rows = reps.select(F.explode("bands").alias("key"), "id", "n")
-    buckets = stages.store(rows.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("size")).where("size > 1").drop("size"))
+    buckets = stages.store(rows.groupBy("key").count().where("count > 1").select("key"))
     members = stages.store(rows.join(buckets, "key"))
     stages.drop(buckets)
 
@@ -141,29 +147,46 @@ def near_duplicates(
         )
         near = stages.store(near.mapInArrow(_likely(percent / 100), "a long, b long"))
         needed = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = stages.store(docs.join(needed, "id", "left_semi").dropDuplicates(["id"]))
+        place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+        marked = bit_positions(needed.select(place.alias("p")), ID_BITS)
+        # The bits spare most other texts the way to the join.
+        texts = stages.store(docs.where(has_bit(marked, place)).join(needed, "id", "left_semi").dropDuplicates(["id"]))
         full = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         links = stages.store(full.mapInArrow(_linked(width, percent), "a long, b long"))
         stages.drop(near, texts)
         return links
 
-    links = confirmed(members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct())
-    groups = stages.store(connected_components(links, stages))
+    def unjoined(groups: DataFrame | None) -> DataFrame:
+        """Members of buckets in which not all belong to one group yet."""
+        placed = members.withColumn("component", F.col("id"))
+        if groups is not None:
+            placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            placed = stages.store(placed)
+            keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            placed = placed.join(stages.store(keys.where("low < high").select("key")), "key")
+        return stages.store(placed)
+
+    sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    links, left = None, unjoined(None)
+    for attempt in range(LEADERS):
+        leader = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(attempt)))
+        pairs = left.join(stages.store(left.groupBy("key").agg(leader.alias("lead"))), "key")
+        pairs = pairs.where((F.col("lead.component") != F.col("component")) & sizes("n", "lead.n"))
+        more = confirmed(pairs.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
+        links = more if links is None else links.union(more)
+        groups = stages.store(connected_components(links, stages))
+        stages.drop(left)
+        left = unjoined(groups)
 
     # What is left: members of one bucket that no path joins yet.
-    placed = members.join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    placed = stages.store(placed)
-    open_keys = stages.store(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key"))
-    left = stages.store(placed.join(open_keys, "key"))
     a, b = (left.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component"))) for s in "ab")
     apart = (F.col("component_a") != F.col("component_b")) & (F.col("id_a") < F.col("id_b"))
-    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    rest = a.join(b, "key").where(apart & sizes).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    rest = a.join(b, "key").where(apart & sizes("n_a", "n_b")).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     more = confirmed(rest)
     found = connected_components(links.union(more), stages)
     found = classes.join(found, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     found = stages.store(found)
-    stages.drop(members, placed, open_keys, left, reps, links, more, groups, classes)
+    stages.drop(members, left, reps, more, groups, classes)
     return sketches.select("id", "n", "print").join(found, "print", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
