@@ -5,7 +5,7 @@ words around it. It is stored for the rarest term of every benchmark window alon
 a document without that term cannot contain the window. A lookup starts from the
 postings of the rarest term, shifts them by the term's offset in the window, and
 intersects them with the places of the other terms. That gives exact phrases and,
-with ``slack``, windows whose words lie close together in any order.
+with ``slack``, windows whose words lie close to their places in any order.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, stages: Stages, width:
 
     Returns ``rows`` (``row, doc_id, n_words``; one for each row of ``docs``) and
     ``matches`` (``row, item_id, start, length, exact``; positions count words from
-    0). With ``slack`` above 0, matches that are not exact hold all words of a window
-    within so many further words on either side. NULL texts have no words.
+    0). With ``slack`` above 0, matches that are not exact hold all words of a window, in
+    any order, at most so many words before or after its place. NULL texts have no words.
     """
     windows = stages.store(benchmark_windows(benchmark, width))
     vocabulary = windows.select(F.explode("terms").alias("term")).distinct()
