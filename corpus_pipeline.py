@@ -25,7 +25,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     labelled = quality_rules.labelled_statistics(docs, labels)
     rules = quality_rules.learn_decision_list(labelled)
-    return quality_rules.judge(docs, rules).where("rejected_by is null").select(*_columns(docs))
+    return quality_rules.keep_good(docs, rules)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -193,3 +193,12 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
 def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Add the statistics, ``rejected_by`` (the rule, or NULL) to every document."""
     return text_statistics(docs).withColumn("rejected_by", rules.rejecting_rule())
+
+
+def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The rows and columns of ``docs`` that no rule rejects."""
+    # Spark would copy the statistics into a plain filter once for each use, and compute
+    # them again for every word. It keeps them apart if the filter also needs a row number.
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), "text")
+    judged = judge(whole, rules).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("rejected_by is null and _row >= 0").select("_doc.*")

@@ -180,3 +180,9 @@ def test_empty_tables(spark, stages):
     assert class_model.score(none, model, counts, stages).count() == 0
     assert toxicity.score(none, toxicity.fit(none, none.select("doc_id", F.lit(1).alias("toxic")))).count() == 0
     assert licenses.find_notices(spark, none, licenses.fit(spark, none)).count() == 0
+
+
+def test_good_rows_keep_their_columns(spark):
+    docs = spark.createDataFrame([(1, "fine words here", 5), (2, "### ### ###", None)], SCHEMA + ", n_words int")
+    rules = quality_rules.DecisionList(((quality_rules.Condition("symbol_share", True, 0.5),),))
+    assert [tuple(r) for r in quality_rules.keep_good(docs, rules).collect()] == [(1, "fine words here", 5)]
