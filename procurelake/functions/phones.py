@@ -71,6 +71,8 @@ def normalize_phone(phone: Column | str, region: Column | str) -> Column:
     p = F.col(phone) if isinstance(phone, str) else phone
     r = F.upper(F.trim(F.col(region) if isinstance(region, str) else region))
     text = F.regexp_replace(F.trim(p.cast("string")), _EXTENSION, "")
+    # A trunk zero in brackets, as in +44 (0)20, is not dialled from abroad.
+    text = F.regexp_replace(text, r"^(\+[0-9 ]+)\(0\)", "$1")
     digits = F.regexp_replace(text, r"[^0-9]", "")
 
     cc = F.element_at(_map({k: v[0] for k, v in DIALLING_RULES.items()}), r)
@@ -85,6 +87,8 @@ def normalize_phone(phone: Column | str, region: Column | str) -> Column:
     full = (
         F.when(F.startswith(text, F.lit("+")), digits)
         .when(F.startswith(digits, intl), F.substr(digits, F.length(intl) + 1))
+        # Many write 00 for '+', whatever their own region dials.
+        .when(F.startswith(digits, F.lit("00")), F.substr(digits, F.lit(3)))
         .otherwise(F.concat(cc, national))
     )
 

@@ -5,15 +5,10 @@ task. The rank of a score is simply 1 plus the number of rows with a strictly
 better score in the same group, so it is computed from the distinct
 (group, score) values and their multiplicities:
 
-0. checkpoint the rows to the shared checkpoint folder, so the plan that
-   produced them runs once;
-1. aggregate to distinct (group, score, count) - partial aggregation absorbs
-   tied and hot values map-side - and checkpoint that frame to the shared
-   checkpoint folder, which cuts lineage and fixes its content;
-2. when that frame is small (a counted, proven bound) rank it with one window;
-   otherwise cut the score range into buckets at approximate quantiles, take
-   prefix sums inside each (group, bucket) with a window, and add the totals of
-   the better buckets of the same group;
+1. store the rows, so the plan that produced them runs once, and aggregate them to
+   distinct (group, score, count); partial aggregation absorbs tied and hot values;
+2. cut the score range into buckets at approximate quantiles, take prefix sums
+   inside each (group, bucket), and add the totals of the better buckets;
 3. attach the rank back to the rows with an equi-join on (group, score).
 """
 
@@ -23,10 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.operators.grouping import null_safe_join
-
-# Largest number of distinct (group, score) values ranked in a single window.
-SINGLE_WINDOW_LIMIT = 2_000_000
-
+from procurelake.sources.staging import Stages
 
 def _prefix_sum(value: str, partition: list, order: list[Column]) -> Column:
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +30,6 @@ def rank_desc(
     score: str,
     by: list[str] | tuple = (),
     out: str = "rank",
-    single_window_limit: int = SINGLE_WINDOW_LIMIT,
     buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out``: 1 + rows of the same ``by`` group with a strictly higher score.
@@ -48,29 +39,18 @@ def rank_desc(
     """
     keys = list(by)
     spark = df.sparkSession
-    # The rows are used twice (counted, then joined to their ranks): store them
-    # once so the plan above them runs a single time.
-    df = df.checkpoint(eager=True)
-    counts = df.groupBy(*keys, score).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    desc = [F.col(score).desc_nulls_last()]
-    n_values = counts.count()
-    if n_values <= single_window_limit:
-        ranks = counts.withColumn(out, (1 + _prefix_sum("_n", keys, desc)).cast("int"))
-    else:
-        n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        probs = [i / n for i in range(1, n)]
-        bounds = sorted(set(v for v in counts.approxQuantile(score, probs, 0.001) if v is not None))
-        bucket = F.lit(0)
-        for b in bounds:
-            bucket = bucket + (F.col(score) > F.lit(b)).cast("int")
-        staged = counts.withColumn("_b", F.when(F.col(score).isNull(), F.lit(-1)).otherwise(bucket))
-        local = staged.withColumn("_before", _prefix_sum("_n", keys + ["_b"], desc))
-        totals = staged.groupBy(*keys, "_b").agg(F.sum("_n").alias("_t"))
-        offsets = totals.withColumn(
-            "_off", _prefix_sum("_t", keys, [F.col("_b").desc()])
-        ).drop("_t")
-        ranks = null_safe_join(local, offsets, keys + ["_b"], "inner").withColumn(
-            out, (1 + F.col("_before") + F.col("_off")).cast("int")
-        )
-    ranks = ranks.select(*keys, score, out)
-    return null_safe_join(df, ranks, keys + [score], "left")
+    stages = Stages(spark, "ranking")
+    df = stages.store(df)
+    counts = stages.store(df.groupBy(*keys, score).agg(F.count(F.lit(1)).alias("_n")))
+    n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = counts.approxQuantile(score, [i / n for i in range(1, n)], 0.001)
+    bounds = F.array(*(F.lit(float(b)) for b in sorted({v for v in found if v is not None}))).cast("array<double>")
+    bucket = F.size(F.filter(bounds, lambda b: b < F.col(score)))
+    staged = counts.withColumn("_b", F.when(F.col(score).isNull(), F.lit(-1)).otherwise(bucket))
+    local = staged.withColumn("_before", _prefix_sum("_n", keys + ["_b"], [F.col(score).desc_nulls_last()]))
+    totals = staged.groupBy(*keys, "_b").agg(F.sum("_n").alias("_t"))
+    offsets = totals.withColumn("_off", _prefix_sum("_t", keys, [F.col("_b").desc()])).drop("_t")
+    ranks = null_safe_join(local, offsets, keys + ["_b"], "inner").withColumn(
+        out, (1 + F.col("_before") + F.col("_off")).cast("int")
+    )
+    return null_safe_join(df, ranks.select(*keys, score, out), keys + [score], "left")

@@ -24,18 +24,19 @@ def pick_survivors(
     id_col: str,
     row_id: str,
     tie_columns: list[str] | None = None,
+    null_columns: list[str] | None = None,
 ) -> DataFrame:
     """Flag one survivor per group of ``keys`` (NULL matches NULL).
 
     The survivor has the latest ``recency`` date, then the lowest ``id_col``,
     NULLs last in both; remaining ties go to the row with the fewest NULL
-    columns, then to the smallest values of ``tie_columns``, then to the row id
+    columns (of ``null_columns``, if given), then to the smallest values of ``tie_columns``, then to the row id
     (only exact copies are still tied by then). Adds ``survivor_id`` (the
     group's survivor id) and ``is_survivor`` to every row. The winner per group
     is a partial aggregate, so a very large group never sorts in one task.
     """
     tie_columns = tie_columns or []
-    nulls = sum((F.col(c).isNull().cast("int") for c in df.columns if not c.startswith("_")), F.lit(0))
+    nulls = sum((F.col(c).isNull().cast("int") for c in null_columns or df.columns if not c.startswith("_")), F.lit(0))
     order = F.struct(
         *[c.alias(f"_o{i}") for i, c in enumerate(_desc_nulls_last_date(F.col(recency)))],
         F.col(id_col).isNull().cast("int").alias("_id_null"),

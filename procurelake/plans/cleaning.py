@@ -276,7 +276,7 @@ def standardize_suppliers(
 def supplier_survivorship(standardized: DataFrame) -> DataFrame:
     """Every standardised supplier row with ``survivor_id`` and ``is_survivor``."""
     ties = [c for c in SUPPLIER_COLUMNS if c not in BUSINESS_KEYS and c != "supplier_id"]
-    return pick_survivors(standardized, BUSINESS_KEYS, "last_change_date", "supplier_id", ROW_ID, ties)
+    return pick_survivors(standardized, BUSINESS_KEYS, "last_change_date", "supplier_id", ROW_ID, ties, SUPPLIER_COLUMNS)
 
 
 @dataclass(frozen=True)

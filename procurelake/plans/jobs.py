@@ -651,7 +651,7 @@ def within_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_scores_lookup(
     spark: SparkSession,
     data_dir: str,
-    year: int | None = 2025,
+    year: int | None = None,
     supplier_id: int | None = None,
     limit: int = 1000,
 ) -> DataFrame:
@@ -659,6 +659,16 @@ def supplier_scores_lookup(
     return scoring.lookup_scores(Layers.from_folder(spark, data_dir).supplier_scores, year, supplier_id, limit)
 
 
+def incident_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each severity among a supplier's incidents of a year, beside its score."""
+    scores = Layers.from_folder(spark, data_dir).supplier_scores
+    shares = [
+        F.try_divide(F.col(f"nb_{s}_incidents"), F.col("incident_count")).alias(f"{s}_share")
+        for s in ("critical", "high", "medium", "low")
+    ]
+    return scores.select("supplier_id", "year", "incident_count", *shares, "supplier_score")
+
+
 SNAPSHOT_COLUMNS = ["supplier_id", "year", "supplier_rank", "supplier_score", "total_spend"]
 
 

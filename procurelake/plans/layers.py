@@ -26,7 +26,7 @@ class Layers:
 
     def __init__(self, raw: RawInputs, run_ts: dt.datetime | None = None):
         self.raw = raw
-        self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> "Layers":

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 # CSV dialect used for landing and exports: RFC 4180 quoting (a quote inside a
-# value is doubled), padding kept as data, NULL written as nothing and the
-# empty string as "".
+# value is doubled), padding kept as data, and NULL written as a mark that no text
+# holds, so that empty text stays apart from it.
+NULL_TEXT = "\u0001NULL\u0001"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_TEXT,
     "multiLine": "true",
 }
 
@@ -68,7 +69,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a header; with ``schema`` the declared types are applied."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, emptyValue="")
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -105,7 +106,7 @@ def read_dated_csv(
     With ``run_date`` only that date's folder is scanned (partition pruning).
     """
     full = StructType([*schema.fields, StructField(column, DateType())])
-    df = spark.read.options(**CSV_OPTIONS).schema(full).csv(base)
+    df = spark.read.options(**CSV_OPTIONS, emptyValue="").schema(full).csv(base)
     if run_date is not None:
         df = df.where(F.col(column) == F.lit(run_date).cast("date"))
     return df

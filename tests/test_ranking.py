@@ -34,12 +34,12 @@ def _brute_force(rows, grouped: bool):
     return out
 
 
-@pytest.mark.parametrize("limit", [10_000_000, 0])
+@pytest.mark.parametrize("buckets", [None, 5])
 @pytest.mark.parametrize("grouped", [False, True])
-def test_rank_matches_brute_force(spark, limit, grouped):
+def test_rank_matches_brute_force(spark, buckets, grouped):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, year int, score double")
     by = ["year"] if grouped else []
-    ranked = rank_desc(df, "score", by=by, out="r", single_window_limit=limit, buckets=5)
+    ranked = rank_desc(df, "score", by=by, out="r", buckets=buckets)
     got = {r.id: r.r for r in ranked.select("id", "r").collect()}
     assert got == _brute_force(rows, grouped)
