@@ -7,17 +7,58 @@ from pyspark.sql import functions as F
 
 from procurelake.functions.text import normalize_text
 
-# Names in common use that differ from the JDK's English display names,
-# mapped to their alpha-2 code.
+# ISO 3166-1 short names that the JDK writes differently, and a few names in common
+# use, with their alpha-2 code. Articles, "and" and "of" don't matter (see country_key).
 EXTRA_ALIASES = {
-    "United States of America": "US",
-    "United Kingdom of Great Britain and Northern Ireland": "GB",
-    "Great Britain": "GB",
+    "Bolivia (Plurinational State of)": "BO",
+    "Brunei Darussalam": "BN",
+    "Bonaire, Sint Eustatius and Saba": "BQ",
+    "Cabo Verde": "CV",
+    "Cape Verde": "CV",
+    "Congo": "CG",
+    "Congo (the Democratic Republic of the)": "CD",
+    "Democratic Republic of the Congo": "CD",
+    "Côte d'Ivoire": "CI",
+    "Ivory Coast": "CI",
+    "Czechia": "CZ",
     "Czech Republic": "CZ",
+    "Falkland Islands (the) [Malvinas]": "FK",
+    "Great Britain": "GB",
+    "Heard Island and McDonald Islands": "HM",
+    "Holy See": "VA",
+    "Hong Kong": "HK",
+    "Iran (Islamic Republic of)": "IR",
+    "Korea (the Democratic People's Republic of)": "KP",
+    "Korea (the Republic of)": "KR",
+    "Republic of Korea": "KR",
+    "Lao People's Democratic Republic": "LA",
+    "Macao": "MO",
+    "Macedonia": "MK",
+    "Micronesia (Federated States of)": "FM",
+    "Moldova (the Republic of)": "MD",
+    "Myanmar": "MM",
+    "Burma": "MM",
+    "Netherlands (Kingdom of the)": "NL",
+    "Palestine, State of": "PS",
+    "Pitcairn": "PN",
     "Russian Federation": "RU",
-    "Korea, Republic of": "KR",
+    "Saint Helena, Ascension and Tristan da Cunha": "SH",
+    "Saint Martin (French part)": "MF",
+    "Sint Maarten (Dutch part)": "SX",
+    "South Georgia and the South Sandwich Islands": "GS",
+    "Swaziland": "SZ",
+    "Syrian Arab Republic": "SY",
+    "Taiwan (Province of China)": "TW",
+    "Tanzania, the United Republic of": "TZ",
+    "Turkey": "TR",
+    "Türkiye": "TR",
+    "United Kingdom of Great Britain and Northern Ireland": "GB",
+    "United States Minor Outlying Islands": "UM",
+    "United States of America": "US",
+    "Venezuela (Bolivarian Republic of)": "VE",
     "Viet Nam": "VN",
-    "Netherlands (the)": "NL",
+    "Virgin Islands (British)": "VG",
+    "Virgin Islands (U.S.)": "VI",
 }
 
 
@@ -49,8 +90,8 @@ def _read_iso_countries(spark: SparkSession) -> list[tuple[str, str, str]]:
 def country_aliases(spark: SparkSession) -> DataFrame:
     """One row per alias key (alpha-2, alpha-3 or English name) -> alpha-2 code.
 
-    Keys are upper-cased and normalised like supplier text, so matching ignores
-    case, padding and accents. About 750 rows: a fixed, bounded lookup table.
+    Keys follow :func:`country_key`, so matching ignores case, padding and accents.
+    About 800 rows: a fixed, bounded lookup table.
     """
     rows = []
     for alpha2, alpha3, name in _iso_countries(spark):
@@ -58,7 +99,7 @@ def country_aliases(spark: SparkSession) -> DataFrame:
     rows += [(name, code) for name, code in EXTRA_ALIASES.items()]
     aliases = spark.createDataFrame(rows, "alias string, alpha2 string")
     return (
-        aliases.select(F.upper(normalize_text("alias")).alias("_country_key"), "alpha2")
+        aliases.select(country_key("alias").alias("_country_key"), "alpha2")
         .where(F.col("_country_key").isNotNull())
         .groupBy("_country_key")
         .agg(F.min("alpha2").alias("_resolved_code"))
@@ -66,8 +107,13 @@ def country_aliases(spark: SparkSession) -> DataFrame:
 
 
 def country_key(col: Column | str) -> Column:
-    """The lookup key of a country value: normalised text, upper case."""
-    return F.upper(normalize_text(col))
+    """The lookup key of a country value: normalised text in upper case.
+
+    Apostrophes, articles, "and" and "of" are left out and "St" is spelled out, so
+    "St. Kitts & Nevis" equals "Saint Kitts and Nevis" and "Bahamas (the)" "Bahamas".
+    """
+    words = F.regexp_replace(F.upper(normalize_text(col)), "'", "")
+    return F.regexp_replace(F.regexp_replace(words, r"^THE | (AND|THE|OF)(?= |$)", ""), r"(^| )ST (?=.)", "$1SAINT ")
 
 
 def resolve_country_code(df: DataFrame, country_col: str, out_col: str = "resolved_code") -> DataFrame:

@@ -5,11 +5,14 @@ when one key or one group of copies holds a large share of the rows, that task
 dominates the job. These helpers aggregate first (Spark combines partial
 aggregates map-side, so a hot group shrinks to one row per task before the
 shuffle) and then attach the result back with a join: either on the unique row
-id, or on the key where adaptive execution splits skewed partitions.
+id, or on the key. Adaptive execution splits a hot key's rows in such a join only if
+the aggregate was stored first, which a ``stage`` function does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +28,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, on=cond, how=how).drop(*aliases.values())
 
 
-def with_group_size(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+def with_group_size(
+    df: DataFrame, keys: list[str], name: str, stage: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Add ``name``: the number of rows sharing the row's keys (NULL keys match)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    counts = stage(counts) if stage else counts
     return null_safe_join(df, counts, keys, "left")
 
 

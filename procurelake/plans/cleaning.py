@@ -68,7 +68,12 @@ def order_missing_condition(orders: DataFrame):
     return reduce(lambda a, b: a | b, [is_missing(c, text=(c != "items")) for c in ORDER_COLUMNS])
 
 
-def check_orders(orders: DataFrame, supplier_ids: DataFrame, id_col: str = "supplier_id") -> DataFrame:
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def check_orders(
+    orders: DataFrame, supplier_ids: DataFrame, id_col: str = "supplier_id", stage: Stage | None = None
+) -> DataFrame:
     """Tag every raw order with the first rule it fails.
 
     Rules in order: missing_values; invalid_order_id; invalid_supplier_id;
@@ -76,6 +81,8 @@ def check_orders(orders: DataFrame, supplier_ids: DataFrame, id_col: str = "supp
     items keep one copy); delivery_date_expected_before_order_date;
     delivery_date_actual_before_order_date; supplier_id_not_in_reference.
     Unparseable dates become NULL and pass. ``orders`` must carry a row id.
+    ``stage`` stores the distinct supplier ids before the join: adaptive execution
+    splits the orders of a hot supplier only if no aggregate feeds the join.
     """
     df = start_rules(orders)
     df = tag(df, order_missing_condition(orders), "missing_values")
@@ -89,6 +96,7 @@ def check_orders(orders: DataFrame, supplier_ids: DataFrame, id_col: str = "supp
     df = tag(df, F.col("_delivery_date_expected") < F.col("_order_date"), "delivery_date_expected_before_order_date")
     df = tag(df, F.col("_delivery_date_actual") < F.col("_order_date"), "delivery_date_actual_before_order_date")
     known = supplier_ids.select(F.col(id_col).cast("bigint").alias("_known_supplier")).distinct()
+    known = stage(known) if stage else known
     df = df.join(known, df["_supplier_id"] == known["_known_supplier"], "left")
     df = tag(df, F.col("_known_supplier").isNull(), "supplier_id_not_in_reference").drop("_known_supplier")
     return df
@@ -179,20 +187,22 @@ def item_missing_report(checked_items: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- incidents
 
 
-def check_incidents(incidents: DataFrame, valid_order_ids: DataFrame) -> DataFrame:
+def check_incidents(incidents: DataFrame, valid_order_ids: DataFrame, stage: Stage | None = None) -> DataFrame:
     """Tag every raw incident with the first rule it fails.
 
     missing_incident_id / duplicate_incident_id (every row of an id seen twice
     or more, exact copies included); missing_order_id / invalid_order_id;
-    order_id_not_in_reference (no valid clean order has the parsed id).
+    order_id_not_in_reference (no valid clean order has the parsed id). ``stage``
+    stores the lookups before they are joined, as in :func:`check_orders`.
     """
-    df = with_group_size(start_rules(incidents), ["incident_id"], "_occurrences")
+    df = with_group_size(start_rules(incidents), ["incident_id"], "_occurrences", stage)
     df = df.withColumn("_occurrences", F.when(F.col("incident_id").isNotNull(), F.col("_occurrences")))
     df = tag(df, F.col("incident_id").isNull(), "missing_incident_id")
     df = tag(df, F.col("_occurrences") >= 2, "duplicate_incident_id")
     df = df.withColumn("_order_id", to_integer("order_id", incidents.schema["order_id"].dataType))
     df = tag_reason(df, integer_reason("order_id", "_order_id", "order_id"))
     known = valid_order_ids.select(F.col("order_id").alias("_known_order")).distinct()
+    known = stage(known) if stage else known
     df = df.join(known, df["_order_id"] == known["_known_order"], "left")
     return tag(df, F.col("_known_order").isNull(), "order_id_not_in_reference").drop("_known_order")
 
@@ -250,7 +260,7 @@ def normalize_supplier_fields(suppliers: DataFrame) -> DataFrame:
 def standardize_suppliers(
     suppliers: DataFrame,
     correct_spelling: bool = True,
-    stage: Callable[[DataFrame], DataFrame] | None = None,
+    stage: Stage | None = None,
 ) -> DataFrame:
     """Normalise every supplier column; raw values stay in ``raw_<column>``.
 
@@ -260,7 +270,7 @@ def standardize_suppliers(
     phone put in E.164 with that region.
 
     ``stage`` is applied to the row-normalised frame before the spelling
-    correction reads it several times; passing ``DataFrame.checkpoint`` stores
+    correction reads it several times; passing ``Stages.store`` stores
     it once instead of recomputing (and re-planning) the text rules per branch.
     """
     df = normalize_supplier_fields(suppliers)
@@ -293,11 +303,11 @@ def clean_suppliers(
     suppliers: DataFrame,
     run_ts: dt.datetime | None = None,
     correct_spelling: bool = True,
-    stage: Callable[[DataFrame], DataFrame] | None = None,
+    stage: Stage | None = None,
 ) -> SupplierCleaning:
     """Normalise, correct, deduplicate and map the supplier master.
 
-    ``stage`` (for example ``DataFrame.checkpoint``) is applied to the
+    ``stage`` (for example ``Stages.store``) is applied to the
     row-normalised and to the standardised frame, each of which is read by
     several branches (self-joins for correction, survivorship and the id map).
     """

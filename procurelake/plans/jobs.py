@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from procurelake.functions.dates import parse_date
 from procurelake.functions.numbers import integer_reason, to_integer, to_rounded_integer
 from procurelake.functions.text import normalize_email, normalize_text
-from procurelake.operators import marts, profiling, scoring, survivorship
+from procurelake.operators import marts, profiling, purchasing, scoring, survivorship
 from procurelake.operators.grouping import with_group_size
 from procurelake.operators.rules import REASON, stringify
 from procurelake.operators.similarity import correct_by_frequency, frequent_values
 from procurelake.plans import cleaning
 from procurelake.plans.layers import Layers
+from procurelake.plans.refresh import PUBLISHED, refresh, write_gold
 from procurelake.session import run_folder
 from procurelake.sources import files
 from procurelake.sources.raw import (
@@ -35,6 +36,7 @@ from procurelake.sources.raw import (
     read_inputs,
     with_row_id,
 )
+from procurelake.sources.staging import Stages
 from procurelake.sources.tables import TableStore
 
 
@@ -45,9 +47,8 @@ def _store(spark: SparkSession, warehouse: str | None, purpose: str = "warehouse
 def _layers(spark: SparkSession, data_dir: str, *materialize: str) -> Layers:
     layers = Layers.from_folder(spark, data_dir)
     for name in materialize:
-        # Tables read by several branches of one job are stored once in the
-        # shared checkpoint folder, so the plan behind them runs once.
-        layers.__dict__[name] = getattr(layers, name).checkpoint(eager=True)
+        # Read by several branches of one job, so the plan behind it runs once.
+        layers.stored(name)
     return layers
 
 
@@ -203,7 +204,7 @@ def unknown_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw orders whose parsed supplier is missing from the supplier master."""
     o = _orders(spark, data_dir)
     o = o.withColumn("_sid", to_integer("supplier_id", o.schema["supplier_id"].dataType))
-    known = _suppliers(spark, data_dir).select(F.col("supplier_id").alias("_known")).distinct()
+    known = _store_once(_suppliers(spark, data_dir).select(F.col("supplier_id").alias("_known")).distinct())
     unknown = o.join(known, o["_sid"] == known["_known"], "left_anti")
     return unknown.select(
         "order_id",
@@ -235,7 +236,7 @@ def round_line_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident row with its id's row count; missing and shared ids are rejected."""
-    i = with_group_size(_incidents(spark, data_dir), ["incident_id"], "_n")
+    i = with_group_size(_incidents(spark, data_dir), ["incident_id"], "_n", _store_once)
     occurrences = F.when(F.col("incident_id").isNotNull(), F.col("_n"))
     return i.select(
         "incident_id",
@@ -253,6 +254,7 @@ def orphan_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     i = i.withColumn("_oid", to_integer("order_id", i.schema["order_id"].dataType)).where(F.col("_oid").isNotNull())
     o = _orders(spark, data_dir)
     ids = o.select(to_integer("order_id", o.schema["order_id"].dataType).alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    ids = _store_once(ids)
     return i.join(ids, i["_oid"] == ids["_known"], "left_anti").select(
         "incident_id", F.col("order_id").alias("raw_order_id"), F.col("_oid").alias("order_id")
     )
@@ -350,12 +352,12 @@ def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_once(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return Stages(df.sparkSession, "jobs").store(df)
 
 
 def supplier_survivors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """One survivor per normalised business identity; losers stored in quarantine."""
-    ranked = cleaning.supplier_survivorship(_standardized(spark, data_dir)).checkpoint(eager=True)
+    ranked = _store_once(cleaning.supplier_survivorship(_standardized(spark, data_dir)))
     losers = ranked.where(~F.col(survivorship.SURVIVOR_FLAG)).select(
         *SUPPLIER_COLUMNS,
         "last_change_date",
@@ -669,6 +671,28 @@ def incident_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("supplier_id", "year", "incident_count", *shares, "supplier_score")
 
 
+def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying above or below a product's average price of the year costs per supplier."""
+    return purchasing.price_variance(Layers.from_folder(spark, data_dir).fact_order_items)
+
+
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers by their share of each year's spend, duplicate registrations merged."""
+    layers = Layers.from_folder(spark, data_dir)
+    return purchasing.spend_concentration(layers.fact_order_items, supplier_id_map(spark, data_dir))
+
+
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and near-worst days to delivery per supplier, beside the days promised."""
+    return purchasing.lead_times(Layers.from_folder(spark, data_dir).headers)
+
+
+def overdue_open_orders(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """Orders still undelivered after their promised date, which cleaning rejects."""
+    orders = cleaning.parse_order_date_columns(cleaning.parse_order_ids(_orders(spark, data_dir)))
+    return purchasing.overdue_orders(orders, as_of)
+
+
 SNAPSHOT_COLUMNS = ["supplier_id", "year", "supplier_rank", "supplier_score", "total_spend"]
 
 
@@ -710,8 +734,6 @@ GOLD_TABLES = [
 
 def build_gold_marts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the ten reporting tables; report their row counts."""
-    from procurelake.plans.refresh import write_gold
-
     store = _store(spark, warehouse)
     write_gold(store, Layers(read_inputs(spark, data_dir)))
     return table_counts(store, GOLD_TABLES)
@@ -719,6 +741,17 @@ def build_gold_marts(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run every stage from raw inputs to ranked scores; report stored row counts."""
-    from procurelake.plans.refresh import refresh
-
     return refresh(spark, data_dir, _store(spark, warehouse))
+
+
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, database: str = "procurement"
+) -> DataFrame:
+    """Run the full refresh and publish clean and gold tables by name in ``database``."""
+    refresh(spark, data_dir, TableStore(spark, warehouse or run_folder(spark, "warehouse"), database))
+    parts = []
+    for name in PUBLISHED:
+        table = spark.table(f"`{database}`.`{name}`")
+        counted = table.agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(counted.select(F.lit(name).alias("table_name"), "row_count", F.lit(len(table.columns)).alias("column_count")))
+    return reduce(DataFrame.unionByName, parts)

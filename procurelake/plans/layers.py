@@ -10,23 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from procurelake.operators import marts, scoring, timeseries
 from procurelake.plans import cleaning
 from procurelake.sources.raw import RawInputs, read_inputs
-
-
-def _store_once(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+from procurelake.sources.staging import Stages
 
 
 class Layers:
-    """Every table of one run as a lazy DataFrame.
+    """Every table of one run as a DataFrame, built on first use and shared.
 
-    Properties are built on first use and shared, so a job that needs several
-    tables plans them from one graph; Spark reuses identical shuffles inside a
-    query. ``run_ts`` is the single quarantine timestamp of the run.
+    Tables that several others read (checked orders, normalised suppliers, yearly
+    KPIs) are stored as Parquet when first needed, which starts Spark jobs; the
+    readers then scan only their own columns. All others are lazy. ``run_ts`` is the single quarantine timestamp of the run.
     """
 
     def __init__(self, raw: RawInputs, run_ts: dt.datetime | None = None):
         self.raw = raw
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+        self.stages = Stages(raw.orders.sparkSession, "layers")
+
+    def stored(self, name: str) -> DataFrame:
+        """Store table ``name`` for all later readers and return it."""
+        self.__dict__[name] = self.stages.store(getattr(self, name))
+        return self.__dict__[name]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> "Layers":
@@ -36,9 +39,9 @@ class Layers:
     @cached_property
     def supplier_cleaning(self) -> cleaning.SupplierCleaning:
         # The normalised suppliers feed self-joins (spelling correction,
-        # survivorship, id map); storing them once in the shared checkpoint
-        # folder keeps the text rules from running, and being planned, per branch.
-        return cleaning.clean_suppliers(self.raw.suppliers, self.run_ts, stage=_store_once)
+        # survivorship, id map); storing them once keeps the text rules from
+        # running, and being planned, per branch.
+        return cleaning.clean_suppliers(self.raw.suppliers, self.run_ts, stage=self.stages.store)
 
     @cached_property
     def clean_suppliers(self) -> DataFrame:
@@ -48,7 +51,7 @@ class Layers:
     def checked_orders(self) -> DataFrame:
         # Headers, lines, incident checks and quarantine all read the checked
         # orders; storing them once runs the order rules a single time.
-        return _store_once(cleaning.check_orders(self.raw.orders, self.raw.suppliers))
+        return self.stages.store(cleaning.check_orders(self.raw.orders, self.raw.suppliers, stage=self.stages.store))
 
     @cached_property
     def order_checks(self) -> DataFrame:
@@ -76,7 +79,7 @@ class Layers:
 
     @cached_property
     def checked_incidents(self) -> DataFrame:
-        return cleaning.check_incidents(self.raw.incidents, self.headers.select("order_id"))
+        return cleaning.check_incidents(self.raw.incidents, self.headers.select("order_id"), stage=self.stages.store)
 
     @cached_property
     def incident_checks(self) -> DataFrame:
@@ -133,11 +136,11 @@ class Layers:
 
     @cached_property
     def supplier_category_scores(self) -> DataFrame:
-        return scoring.add_scores(self.supplier_yearly_category)
+        return scoring.add_scores(self.stored("supplier_yearly_category"))
 
     @cached_property
     def supplier_scores(self) -> DataFrame:
-        return scoring.rank_suppliers(scoring.add_scores(self.supplier_yearly))
+        return scoring.rank_suppliers(scoring.add_scores(self.stored("supplier_yearly")))
 
     @cached_property
     def supplier_scores_long(self) -> DataFrame:

@@ -34,6 +34,7 @@ from procurelake.functions.dates import parse_date
 from procurelake.functions.numbers import integer_reason, to_integer
 from procurelake.functions.text import normalize_text
 from procurelake.sources.raw import INCIDENT_SCHEMA
+from procurelake.sources.staging import Stages
 
 RAW_FIELDS = ["incident_type", "severity", "incident_date", "order_id", "description"]
 
@@ -58,41 +59,40 @@ def _changes(rows: pd.DataFrame, kind: str, sign: int, key, reason) -> pd.DataFr
 
 def track_duplicates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per incident_id: emit candidate and duplicate changes, keeping the first row."""
-    incident_id = key[0]
-    rows = pd.concat(list(batches), ignore_index=True)
-    if incident_id is None or pd.isna(incident_id):
-        yield _changes(rows, "quarantine", 1, None, "missing_incident_id")
-        return
-    incident_id = int(incident_id)
-    seen = 0
-    first = None
+    incident_id = int(key[0])
+    seen, first = 0, None
     if state.exists:
-        stored = state.get
-        seen = int(stored[0])
-        first = pd.DataFrame([dict(zip(RAW_FIELDS, stored[1:]))])
-    total = seen + len(rows)
-    out = []
-    if seen == 0:
-        first = rows.iloc[[0]][RAW_FIELDS]
-        if total == 1:
-            out.append(_changes(rows, "candidate", 1, incident_id, None))
+        seen, *values = state.get
+        first = pd.DataFrame([dict(zip(RAW_FIELDS, values))])
+    # One Arrow batch at a time: a much repeated id never fills the memory.
+    for rows in batches:
+        if rows.empty:
+            continue
+        if seen == 0 and len(rows) == 1:
+            yield _changes(rows, "candidate", 1, incident_id, None)
         else:
-            out.append(_changes(rows, "quarantine", 1, incident_id, "duplicate_incident_id"))
-    elif seen == 1:
-        out.append(_changes(first, "candidate", -1, incident_id, None))
-        out.append(_changes(first, "quarantine", 1, incident_id, "duplicate_incident_id"))
-        out.append(_changes(rows, "quarantine", 1, incident_id, "duplicate_incident_id"))
-    else:
-        out.append(_changes(rows, "quarantine", 1, incident_id, "duplicate_incident_id"))
-    state.update((total, *[first.iloc[0][f] for f in RAW_FIELDS]))
-    yield pd.concat(out, ignore_index=True)
+            if seen == 1:
+                yield _changes(first, "candidate", -1, incident_id, None)
+                yield _changes(first, "quarantine", 1, incident_id, "duplicate_incident_id")
+            yield _changes(rows, "quarantine", 1, incident_id, "duplicate_incident_id")
+        first = rows.iloc[[0]][RAW_FIELDS] if first is None else first
+        seen += len(rows)
+    state.update((int(seen), *[first.iloc[0][f] for f in RAW_FIELDS]))
 
 
 def signed_changes(stream: DataFrame) -> DataFrame:
-    """The stateful duplicate tracking over a stream of raw incidents."""
-    return stream.groupBy("incident_id").applyInPandasWithState(
+    """The stateful duplicate tracking over a stream of raw incidents.
+
+    Rows without an id need no state: they go to quarantine before the grouping.
+    """
+    tracked = stream.where("incident_id is not null").groupBy("incident_id").applyInPandasWithState(
         track_duplicates, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    missing = stream.where("incident_id is null").select(
+        F.lit("quarantine").alias("kind"), F.lit(1).alias("sign"), "incident_id", *RAW_FIELDS,
+        F.lit("missing_incident_id").alias("quarantine_reason"),
+    )
+    return tracked.unionByName(missing)
 
 
 def classify(changes: DataFrame, headers: DataFrame) -> DataFrame:
@@ -161,9 +161,10 @@ def start_incident_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
+    stages = Stages(spark, "incident_batches")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch, headers).withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
+        classified = stages.store(classify(batch, headers).withColumn("batch_id", F.lit(batch_id)))
         (
             classified.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -178,6 +179,7 @@ def start_incident_stream(
             .partitionBy("batch_id")
             .parquet(f"{output_dir}/monthly")
         )
+        stages.drop(classified)
 
     writer = signed_changes(stream).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
