@@ -4,12 +4,14 @@ A detected value is replaced everywhere by the same surrogate, drawn from a keye
 so texts keep who is who without saying who it is. Digits stay digits, letters keep case
 and script, addresses stay valid, and names keep their gender. All distinct values of
 the corpus are checked together: two values never share a surrogate, and no surrogate
-is a value that occurs.
+is a value that occurs. Where a corpus has more values of one format than the format has
+surrogates, names get more syllables and other values more digits.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,11 @@ ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 _ENDINGS = {"latin": {"man": ("o", "us", "an", "er"), "woman": ("a", "ia", "ina", "elle")}, "cyrillic": {"man": ("ов", "ин", "ев", "ский"), "woman": ("ова", "ина", "ева", "ская")}}
 _SYLLABLES = {"latin": "ba da fe ga ka la ma ne no pe ra ri sa se ta vi".split(), "cyrillic": "ба да фе га ка ла ма не но пе ра ри са се та ви".split()}
 
+#: Draws that keep a value's length. Later ones add a digit each time.
+SAME_LENGTH = 8
+#: Only IP addresses cannot grow; after so many draws hardly any of the 2**32 is free.
+MOST_DRAWS = 256
+
 
 def find_values(text: Column) -> Column:
     """All personal values in ``text``, from left to right.
@@ -58,9 +65,9 @@ def kind_of(value: Column) -> Column:
     return kind
 
 
-def _draws(key: str, kind: Column, identity: Column, attempt: Column) -> Column:
+def _draws(key: str, kind: Column, identity: Column, attempt: int) -> Column:
     """64 numbers from 0 to 65535 that depend on the key and the value."""
-    seed = lambda part: F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(part), kind, identity, attempt.cast("string")), 256)
+    seed = lambda part: F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(part), kind, identity, F.lit(str(attempt))), 256)
     digits = F.concat(*(seed(str(i)) for i in range(4)))
     return F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.conv(F.substr(digits, 4 * i + 1, F.lit(4)), 16, 10).cast("int"))
 
@@ -69,8 +76,8 @@ def _pick(draws: Column, i: Column, letters: str) -> Column:
     return F.substr(F.lit(letters), F.get(draws, i % 64) % len(letters) + 1, F.lit(1))
 
 
-def _same_shape(value: Column, draws: Column) -> Column:
-    """Every digit and letter drawn anew; case, script, spaces and signs stay."""
+def _same_shape(value: Column, draws: Column, more: int) -> Column:
+    """Every digit and letter drawn anew, and ``more`` digits; case, script, spaces and signs stay."""
     letters = F.filter(F.split(value, ""), lambda c: c != "")
     # The n-th digit or letter takes the n-th draw, so one number written in two
     # formats keeps being one number.
@@ -84,6 +91,12 @@ def _same_shape(value: Column, draws: Column) -> Column:
         (r"[\p{IsGreek}&&\p{L}]", "αβγδεζηθικλμνξοπρστυφχψω"),
         (r"[\p{IsLatin}&&\p{Ll}]", "àáâäçèéêëìíîïñòóôöùúûü"),
         (r"[\p{IsLatin}&&\p{Lu}]", "ÀÁÂÄÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜ"),
+        (r"\p{IsHan}", "天地人山水火木金土日月星風雨雪花"),
+        (r"[\p{IsHiragana}\p{IsKatakana}]", "アイウエオカキクケコサシスセソタ"),
+        (r"\p{IsHangul}", "가나다라마바사아자차카타파하"),
+        (r"[\p{IsArabic}&&\p{L}]", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"),
+        (r"[\p{IsHebrew}&&\p{L}]", "אבגדהוזחטיכלמנסעפצקרשת"),
+        (r"[\p{L}\p{N}]", "abcdefghijklmnopqrstuvwxyz"),
     )
 
     hexadecimal = value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
@@ -98,26 +111,32 @@ def _same_shape(value: Column, draws: Column) -> Column:
     # A country's dialling code says no more than the text's language does.
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     drawn = F.array_join(F.transform(letters, redraw), "")
-    return F.concat(code, F.substr(drawn, F.length(code) + 1, F.length(drawn)))
+    return F.concat(code, F.substr(drawn, F.length(code) + 1, F.length(drawn)), *(_pick(draws, F.lit(63 - i), "0123456789") for i in range(more)))
 
 
-def _address(value: Column, draws: Column) -> Column:
-    """An IP address whose numbers have as many digits as before."""
+def _address(value: Column, draws: Column, more: int) -> Column:
+    """An IP address whose numbers have as many digits as before, or any if ``more``."""
 
     def octet(o: Column, i: Column) -> Column:
         drawn = F.get(draws, i)
+        if more:
+            return (drawn % 256).cast("string")
         return F.when(F.length(o) == 1, drawn % 10).when(F.length(o) == 2, 10 + drawn % 90).otherwise(100 + drawn % 156).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
-def _name(value: Column, kind: Column, draws: Column) -> Column:
-    """An invented name of as many words, in the script and with the gender of the old one."""
+def _name(value: Column, kind: Column, draws: Column, more: int) -> Column:
+    """An invented name of as many words, in the script and with the gender of the old one.
+
+    Its words have three syllables and an ending, and ``more`` syllables between them.
+    """
 
     def word(script: str, gender: str, i: Column) -> Column:
         table = F.array(*map(F.lit, _SYLLABLES[script]))
         endings = F.array(*map(F.lit, _ENDINGS[script][gender]))
-        parts = [F.get(table, F.get(draws, i * 8 + j) % 16) for j in range(3)]
+        places = [i * 8 + j for j in range(3)] + [(i * 20 + 4 + j) % 64 for j in range(more)]
+        parts = [F.get(table, F.get(draws, place) % 16) for place in places]
         return F.initcap(F.concat(*parts, F.get(endings, F.get(draws, i * 8 + 3) % 4)))
 
     def full(script: str) -> Column:
@@ -128,15 +147,18 @@ def _name(value: Column, kind: Column, draws: Column) -> Column:
     return F.when(value.rlike(r"\p{IsCyrillic}"), full("cyrillic")).otherwise(full("latin"))
 
 
-def surrogate(value: Column, kind: Column, identity: Column, attempt: Column, key: str) -> Column:
+def surrogate(value: Column, kind: Column, identity: Column, attempt: int, key: str) -> Column:
+    """The surrogate of the given attempt; later attempts choose from ever more."""
+    more = max(0, attempt + 1 - SAME_LENGTH)
+
     def draw(draws: Column) -> Column:
         domain = F.regexp_extract(value, r"(\.[^.@]+)$", 1)
-        mail = F.concat(_same_shape(F.substr(value, F.lit(1), F.length(value) - F.length(domain)), draws), domain)
+        mail = F.concat(_same_shape(F.substr(value, F.lit(1), F.length(value) - F.length(domain)), draws, more), domain)
         return (
             F.when(kind == "email", mail)
-            .when(kind == "ip", _address(value, draws))
-            .when(kind.isin("man", "woman"), _name(value, kind, draws))
-            .otherwise(_same_shape(value, draws))
+            .when(kind == "ip", _address(value, draws, more))
+            .when(kind.isin("man", "woman"), _name(value, kind, draws, attempt))
+            .otherwise(_same_shape(value, draws, more))
         )
 
     return let(_draws(key, kind, identity, attempt), draw)
@@ -150,11 +172,10 @@ def _identity(kind: Column, value: Column) -> Column:
 def surrogate_table(values: DataFrame, stages: Stages, key: str) -> DataFrame:
     """``value, surrogate`` for distinct ``value, kind``; surrogates are distinct and new."""
     kind, value = F.col("kind"), F.col("value")
-    known = stages.store(values.select("value", "kind", _identity(kind, value).alias("identity"), F.lit(0).alias("attempt")))
-    taken = known.select("kind", F.col("identity").alias("new")).distinct()
-    done, attempt = None, 0
-    while True:
-        drawn = known.withColumn("surrogate", surrogate(value, kind, F.col("identity"), F.lit(attempt), key))
+    known = stages.store(values.select("value", "kind", _identity(kind, value).alias("identity")))
+    taken, done = known.select("kind", F.col("identity").alias("new")).distinct(), None
+    for attempt in count():
+        drawn = known.withColumn("surrogate", surrogate(value, kind, F.col("identity"), attempt, key))
         drawn = stages.store(drawn.withColumn("new", _identity(kind, F.col("surrogate"))))
         used = taken if done is None else taken.union(done.select("kind", "new"))
         # The first identity keeps a surrogate that several have drawn.
@@ -162,13 +183,13 @@ def surrogate_table(values: DataFrame, stages: Stages, key: str) -> DataFrame:
         marked = stages.store(drawn.join(owner, ["kind", "new"], "left").withColumn("good", F.coalesce(F.col("owner") == F.col("identity"), F.lit(False))))
         # All spellings of an identity move on together.
         again = stages.store(marked.where("not good").select("kind", "identity").distinct())
-        keep = marked.join(again, ["kind", "identity"], "left_anti").select("value", "kind", "identity", "surrogate", "new")
+        keep = stages.store(marked.join(again, ["kind", "identity"], "left_anti").select("value", "kind", "surrogate", "new"))
         done = keep if done is None else done.union(keep)
-        attempt += 1
-        if again.isEmpty() or attempt == 64:
-            break
-        known = stages.store(known.join(again, ["kind", "identity"], "left_semi").select("value", "kind", "identity", "attempt"))
-    return done.select("value", "surrogate")
+        if again.isEmpty():
+            return done.select("value", "surrogate")
+        if attempt == MOST_DRAWS:
+            raise RuntimeError("the corpus has more IP addresses than there are surrogates for")
+        known = stages.store(known.join(again, ["kind", "identity"], "left_semi").select("value", "kind", "identity"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, stages: Stages, text: str = "text") -> DataFrame:
@@ -179,17 +200,20 @@ def replace_personal_data(docs: DataFrame, key: str, stages: Stages, text: str =
     """
     docs = docs.drop("n_replaced")
     body = F.col(f"`{text}`")
-    count = F.coalesce(F.size(find_values(body)), F.lit(0))
+    n_found = F.coalesce(F.size(find_values(body)), F.lit(0))
     dirty = docs.select(body.alias("_text")).where(F.size(find_values(body)) > 0).distinct()
     dirty = stages.store(dirty.select(F.sha2("_text", 256).alias("_id"), find_values(F.col("_text")).alias("_found")))
     places = dirty.select("_id", F.posexplode("_found").alias("i", "value"))
     values = places.select("value").distinct().withColumn("kind", kind_of(F.col("value")))
-    table = stages.store(surrogate_table(values, stages, key))
-    new = places.join(table, "value").groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("i", "surrogate"))).alias("_new"))
+    table = surrogate_table(values, stages, key)
+    # A value without a surrogate must not take its text along or stay unnoticed.
+    given = lambda name: F.coalesce(name, F.raise_error(F.lit("a personal value has no surrogate")))
+    places = places.join(table, "value", "left").select("_id", "i", given("surrogate").alias("surrogate"))
+    new = places.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("i", "surrogate"))).alias("_new"))
     new = stages.store(new.select("_id", F.col("_new.surrogate").alias("_new")))
     kept = F.split(body, ANY, -1)
     mended = F.array_join(F.transform(kept, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i), F.lit("")))), "")
-    clean = docs.where(count == 0).withColumn("n_replaced", F.lit(0))
-    changed = docs.where(count > 0).withColumn("_id", F.sha2(body, 256)).join(new, "_id")
+    clean = docs.where(n_found == 0).withColumn("n_replaced", F.lit(0))
+    changed = docs.where(n_found > 0).withColumn("_id", F.sha2(body, 256)).join(new, "_id", "left").withColumn("_new", given("_new"))
     changed = changed.withColumns({text: mended, "n_replaced": F.size("_new")}).select(*clean.columns)
     return clean.union(changed)

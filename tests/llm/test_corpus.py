@@ -128,6 +128,19 @@ def test_surrogates_keep_format_and_identity(spark, stages):
     assert first.lower() == second.lower() and first.endswith(".org")
 
 
+def test_surrogates_do_not_run_out(spark, stages):
+    # Made-up names and addresses, more than there are surrogates of their length.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = ["Mr Q" + "".join(letters[i // 26**k % 26] for k in range(4)) for i in range(20_000)]
+    mails = [f"{a}@{b}.de" for a in letters for b in letters] + ["用户@例子.中国"]
+    rows = [(i, f"{value} and Mr Smith") for i, value in enumerate(names + mails)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key", stages).collect()
+    assert len(found) == len(rows) and all(r.n_replaced == 2 for r in found)
+    new = {r.text.split(" and ")[0] for r in found}
+    assert len(new) == len(rows) and not new & {*names, *mails}
+    assert len({r.text.split(" and ")[1] for r in found}) == 1 and not any("用" in v or "例" in v for v in new)
+
+
 def test_toxicity_finds_the_sentence(spark):
     # Harmless made-up words stand for insults.
     rows = [(i, prose(i, 20) + ". " + ("you zorgul. " if i % 3 == 0 else "") + prose(i + 900, 20) + ".") for i in range(300)]
