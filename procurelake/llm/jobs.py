@@ -110,8 +110,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a class model of six sevenths of them."""
     docs, stages = _table(spark, data_dir, "documents"), Stages(spark, "class_model")
     held_out = _remainder(7) == 2
-    model, counts = class_model.fit(docs.where(~held_out), stages)
-    return class_model.score(docs, model, counts, stages).select(
+    model, vocabulary = class_model.fit(docs.where(~held_out), stages)
+    return class_model.score(docs, model, vocabulary, stages).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 

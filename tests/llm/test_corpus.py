@@ -161,6 +161,24 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark, stages):
     assert np.allclose((10**model.transitions).sum(axis=1), 1)
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, stages, monkeypatch):
+    # Two made-up languages, whose rare words end alike.
+    def text(i: int) -> str:
+        draw, side = random.Random(i), "ab"[i % 2]
+        return " ".join(f"{side}{draw.randrange(300)}" if k % 9 else f"{side}{i // 2 % 40}rare" for k in range(1, 100))
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(800)], SCHEMA)
+    asked = spark.createDataFrame([(1, "a1 a2 a7rare a3 a4"), (2, "a1 a2 b7rare a3 a4"), (3, "a1 newrare")], SCHEMA)
+    scores = []
+    for held in (class_model.FREQUENT, class_model.OWN):
+        monkeypatch.setattr(class_model, "FREQUENT", held)
+        model, vocabulary = class_model.fit(docs, stages)
+        assert vocabulary.count() == model.vocabulary - 1 - class_model.OWN
+        scores.append({r.doc_id: (r.n_known, r.base_score, r.score) for r in class_model.score(asked, model, vocabulary, stages).collect()})
+    assert scores[0][1][2] > scores[0][2][2] + 1
+    assert all(np.allclose(scores[0][i], scores[1][i]) for i in (1, 2, 3))
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, prose(1, 9) + "\nReleased under the MIT License.\nthe license of a driver"), (2, None), (3, "plain\ntext here now")], SCHEMA)
     found = licenses.find_notices(spark, docs, licenses.fit(spark, docs)).where("confirmed").collect()
