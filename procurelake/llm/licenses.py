@@ -3,8 +3,9 @@
 A sparse logistic regression over single words and word pairs tells licence families and
 ordinary text apart. It is trained on short notices, on random parts of them, and on
 paragraphs of the corpus. A notice that no family explains well enough is ``unknown``;
-where that begins is set on parts held back from training. The share of a paragraph's
-word pairs that the family's own notices contain confirms or refutes each prediction.
+where that begins is set on parts held back from training. Each prediction is confirmed or
+refuted by the word pairs that the paragraph shares with the family's own notices. A notice
+may be part of a longer paragraph, so its share found there counts as well.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ NOTICES = {
 }
 FAMILIES = (*NOTICES, "none")
 PAIR_BITS = 1 << 20
+#: A part of a notice counts from so many word pairs on; shorter notices must be whole.
+LEAST_PAIRS = 5
 
 
 def terms(ws: Column) -> Column:
@@ -59,7 +62,7 @@ class LicenseModel:
     weights: dict[str, list[float]]
     bias: list[float]
     least: float
-    notices: dict[str, list[str]]
+    notices: dict[str, list[list[str]]]  # the word pairs of each notice
 
 
 def _parts(sentences: list[list[str]], random: np.random.Generator, n: int) -> list[list[str]]:
@@ -114,7 +117,7 @@ def fit(spark: SparkSession, docs: DataFrame, background: int = 2000, parts: int
     right = (chances(x[held]) * y[held]).sum(axis=1)[y[held, -1] == 0]
     least = float(np.quantile(right, 0.05))
     table = {g: weights[i].tolist() for g, i in index.items() if weights[i].any()}
-    pairs = {f: sorted({" ".join(p) for w in ws for p in zip(w, w[1:])}) for f, ws in by_family.items()}
+    pairs = {f: [sorted({" ".join(p) for p in zip(w, w[1:])}) for w in ws] for f, ws in by_family.items()}
     return LicenseModel(table, bias.tolist(), min(least, 0.9), pairs)
 
 
@@ -122,10 +125,11 @@ def find_notices(spark: SparkSession, docs: DataFrame, model: LicenseModel, conf
     """One row per licence paragraph: ``doc_id, paragraph, family, probability, overlap, confirmed``.
 
     Paragraphs are lines, counted from 0. ``overlap`` is the share of the paragraph's word
-    pairs that the family's notices contain. NULL and empty texts have no notices; repeated
+    pairs that the family's notices contain, or the share of one notice that the paragraph
+    contains if that is larger. NULL and empty texts have no notices; repeated
     rows are reported each.
     """
-    pairs = sorted({p for ps in model.notices.values() for p in ps})
+    pairs = sorted({p for notices in model.notices.values() for ps in notices for p in ps})
     bits = bit_positions(spark.createDataFrame([(p,) for p in pairs], "t string").select(F.pmod(F.xxhash64("t"), F.lit(PAIR_BITS)).alias("p")), PAIR_BITS)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
     paired = lambda ws: F.transform(F.slice(ws, 2, F.size(ws)), lambda w, i: F.concat_ws(" ", F.get(ws, i), w))
@@ -134,12 +138,18 @@ def find_notices(spark: SparkSession, docs: DataFrame, model: LicenseModel, conf
     found = let(index_words(F.col("line")), lambda ws: F.when((F.size(ws) > 1) & known(ws), terms(ws)))
     lines = lines.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "paragraph", found.alias("_terms"))
     near = lines.select("_row", "doc_id", "paragraph", F.explode("_terms").alias("term"))
-    families = list(model.notices)
-    rows = [(t, *model.weights.get(t, [0.0] * len(FAMILIES)), *(t in model.notices[f] for f in families)) for t in sorted({*model.weights, *pairs})]
-    names = [f"w{k}" for k in range(len(FAMILIES))], [f"in{k}" for k in range(len(families))]
+    families = [[set(ps) for ps in notices] for notices in model.notices.values()]
+    # Whether each family as a whole, and then each single notice, has the term.
+    sets = [set().union(*notices) for notices in families] + [ps for notices in families for ps in notices]
+    rows = [(t, *model.weights.get(t, [0.0] * len(FAMILIES)), *(t in ps for ps in sets)) for t in sorted({*model.weights, *pairs})]
+    names = [f"w{k}" for k in range(len(FAMILIES))], [f"in{k}" for k in range(len(sets))]
     table = spark.createDataFrame(rows, "term string, " + ", ".join([f"{n} double" for n in names[0]] + [f"{n} boolean" for n in names[1]]))
     sums = [F.coalesce(F.sum(n), F.lit(0.0)) + b for n, b in zip(names[0], model.bias)]
-    shares = [F.count_if(n) / F.count_if(F.contains("term", F.lit(" "))) for n in names[1]]
+    shares, single = [], iter(range(len(families), len(sets)))
+    for name, notices in zip(names[1], families):
+        whole = [(F.count_if(names[1][k]), len(sets[k])) for k in (next(single) for _ in notices)]
+        parts = [F.when(n >= min(size, LEAST_PAIRS), n / size) for n, size in whole]
+        shares.append(F.greatest(F.count_if(name) / F.count_if(F.contains("term", F.lit(" "))), *parts))
     scored = near.join(F.broadcast(table), "term", "left").groupBy("_row", "doc_id", "paragraph").agg(F.array(*sums).alias("z"), F.array(*shares, F.lit(0.0)).alias("shares"))
     top = F.array_max("z")
     total = F.aggregate("z", F.lit(0.0), lambda a, v: a + F.exp(v - F.array_max("z")))

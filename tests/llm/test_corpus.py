@@ -185,6 +185,25 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(1, 1, "MIT")]
 
 
+def test_license_notices_within_longer_paragraphs(spark):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:"
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+        "are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution."
+    )
+    line = f"{prose(3, 8)} Released under the MIT License. {prose(4, 8)}"
+    docs = spark.createDataFrame([(1, mit), (2, bsd), (3, line), (4, f"{prose(5, 9)} gave up all rights {prose(6, 9)}")], SCHEMA)
+    found = licenses.find_notices(spark, docs, licenses.fit(spark, docs)).where("confirmed").collect()
+    assert {(r.doc_id, r.family) for r in found} == {(1, "MIT"), (2, "BSD"), (3, "MIT")}
+
+
 def test_repeated_text_is_removed_to_the_byte(spark, stages):
     shared = prose(5, 40)
     rows = [(1, prose(1, 50) + shared), (2, "é" + shared + prose(2, 30) + shared), (3, None), (4, "short"), (5, "short"), (6, "ab" * 120)]
