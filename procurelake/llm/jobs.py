@@ -18,6 +18,7 @@ from procurelake.llm import (
     packing,
     quality_rules,
     repeated_text,
+    resampling,
     surrogates,
     toxicity,
     url_filter,
@@ -126,3 +127,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of the rest."""
     found = repeated_text.remove_repeats(_table(spark, data_dir, "documents"), Stages(spark, "repeats"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn to resemble the benchmark texts."""
+    docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return resampling.resample(docs, benchmark, Stages(spark, "resampling"), width=1)
