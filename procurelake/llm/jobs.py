@@ -19,6 +19,7 @@ from procurelake.llm import (
     quality_rules,
     repeated_text,
     resampling,
+    secret_scan,
     surrogates,
     toxicity,
     url_filter,
@@ -133,3 +134,17 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents of 20 words or more, drawn to resemble the benchmark texts."""
     docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     return resampling.resample(docs, benchmark, Stages(spark, "resampling"), width=1)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest and the places of all of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    by_rule = F.filter("spans", lambda s: s["kind"] != "learned")
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(F.array_join(F.transform(by_rule, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", place), ",").alias("spans"),
+    )
