@@ -142,9 +142,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
     place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
     by_rule = F.filter("spans", lambda s: s["kind"] != "learned")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *counts,
+        "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(F.array_join(F.transform(by_rule, place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", place), ",").alias("spans"),
     )
