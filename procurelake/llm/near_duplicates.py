@@ -7,9 +7,11 @@ form bands; documents that share a band are candidates, and only pairs whose ful
 shingle sets agree are linked.
 
 No step lists all pairs of a group. Texts with equal shingle sets count as one. Each
-bucket first compares its members with one of them, drawn anew a few times. That joins
-groups of copies; afterwards only pairs that lie in one bucket but in different groups are
-left.
+bucket first compares its members with one of them, which joins most groups of copies. For
+the texts of buckets that are still apart, the shingles that no other such text has are
+counted. Their share shows how far a text is from all others at least: each bucket is
+compared with the member that has the lowest share, the one in the middle of its group, and
+of all other pairs only those are listed that these counts allow to be linked.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.llm.components import connected_components
@@ -34,7 +36,7 @@ BANDS, ROWS = 32, 6
 PLACES = 1 << 20
 
 #: How often each bucket is compared with one of its members before pairs are listed.
-LEADERS = 3
+LEADERS = 2
 ID_BITS = 1 << 22
 
 
@@ -81,6 +83,18 @@ def _sketches(width: int):
     return run
 
 
+def _shingle_rows(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, bounds in word_hashes(batch.column(1).to_pylist()):
+                sets = [shingles(hashes[a:b], width) for a, b in zip(bounds[:-1], bounds[1:])]
+                ids = batch.column(0).slice(first, len(sets)).to_numpy()
+                ids = np.repeat(ids, [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
+
+    return run
+
+
 def _likely(least: float):
     """Keep pairs whose sketches don't rule out ``least``: five standard errors below."""
     k = BANDS * ROWS
@@ -130,63 +144,73 @@ def near_duplicates(
     classes = stages.store(usable.groupBy("print").agg(F.min("id").alias("id")))
     reps = stages.store(usable.join(classes.select("id"), "id", "left_semi").select("id", "n", "bands", "sketch").distinct())
 
-    # Buckets with at least two different texts, and their members.
-    rows = reps.select(F.explode("bands").alias("key"), "id", "n")
+    # Buckets with at least two different texts, and their members. ``own`` counts a text's
+    # shingles that no other member has, as far as they are known.
+    rows = reps.select(F.explode("bands").alias("key"), "id", "n", F.lit(0).cast("long").alias("own"))
     buckets = stages.store(rows.groupBy("key").count().where("count > 1").select("key"))
     members = stages.store(rows.join(buckets, "key"))
     stages.drop(buckets)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Of pairs ``a < b``, those linked: a check of sizes and sketches, then of full sets."""
-        side = lambda c, value: reps.select(F.col("id").alias(c), *value)
-        near = (
-            pairs.join(side("a", [F.col("n").alias("n_a"), F.col("sketch").alias("s_a")]), "a")
-            .join(side("b", [F.col("n").alias("n_b"), F.col("sketch").alias("s_b")]), "b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .select("a", "b", "s_a", "s_b")
-        )
-        near = stages.store(near.mapInArrow(_likely(percent / 100), "a long, b long"))
-        needed = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    def texts_of(ids: DataFrame) -> DataFrame:
         place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
-        marked = bit_positions(needed.select(place.alias("p")), ID_BITS)
+        marked = bit_positions(ids.select(place.alias("p")), ID_BITS)
         # The bits spare most other texts the way to the join.
-        texts = stages.store(docs.where(has_bit(marked, place)).join(needed, "id", "left_semi").dropDuplicates(["id"]))
+        return docs.where(has_bit(marked, place)).join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Of pairs ``a < b``, those linked: a check of the sketches, then of full sets."""
+        side = lambda c: reps.select(F.col("id").alias(c), F.col("sketch").alias(f"s_{c}"))
+        near = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "s_a", "s_b")
+        near = stages.store(near.mapInArrow(_likely(percent / 100), "a long, b long"))
+        texts = stages.store(texts_of(near.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
         full = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         links = stages.store(full.mapInArrow(_linked(width, percent), "a long, b long"))
         stages.drop(near, texts)
         return links
 
-    def unjoined(groups: DataFrame | None) -> DataFrame:
+    def possible(a: str, b: str) -> Column:
+        """Whether sizes and own shingles leave enough for two texts to share."""
+        n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+        common = F.least(n_a - F.col(f"{a}own"), n_b - F.col(f"{b}own"))
+        return 100 * common >= percent * (n_a + n_b - common)
+
+    def unjoined(groups: DataFrame) -> DataFrame:
         """Members of buckets in which not all belong to one group yet."""
-        placed = members.withColumn("component", F.col("id"))
-        if groups is not None:
-            placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-            placed = stages.store(placed)
-            keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            placed = placed.join(stages.store(keys.where("low < high").select("key")), "key")
-        return stages.store(placed)
-
-    sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    links, left = None, unjoined(None)
+        placed = stages.store(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        apart = stages.store(placed.join(stages.store(keys.where("low < high").select("key")), "key"))
+        stages.drop(placed)
+        return apart
+
+    def with_own_shingles(apart: DataFrame) -> DataFrame:
+        found = texts_of(apart.select("id").distinct()).select("id", "text").mapInArrow(_shingle_rows(width), "id long, shingle long")
+        single = found.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
+        own = stages.store(single.groupBy("id").agg(F.count("*").alias("own")))
+        return stages.store(apart.drop("own").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0))))
+
+    links, left = None, members.withColumn("component", F.col("id"))
     for attempt in range(LEADERS):
-        leader = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(attempt)))
+        order = F.struct(F.col("own") / F.col("n"), F.xxhash64("id", F.lit(attempt)))
+        leader = F.min_by(F.struct("id", "n", "own", "component"), order)
         pairs = left.join(stages.store(left.groupBy("key").agg(leader.alias("lead"))), "key")
-        pairs = pairs.where((F.col("lead.component") != F.col("component")) & sizes("n", "lead.n"))
+        pairs = pairs.where((F.col("lead.component") != F.col("component")) & possible("", "lead."))
         more = confirmed(pairs.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
         links = more if links is None else links.union(more)
         groups = stages.store(connected_components(links, stages))
-        stages.drop(left)
         left = unjoined(groups)
+        if attempt == 0:
+            left = with_own_shingles(left)
+            members = left.drop("component")
 
     # What is left: members of one bucket that no path joins yet.
-    a, b = (left.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component"))) for s in "ab")
-    apart = (F.col("component_a") != F.col("component_b")) & (F.col("id_a") < F.col("id_b"))
-    rest = a.join(b, "key").where(apart & sizes("n_a", "n_b")).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    a, b = (left.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "own", "component"))) for s in "ab")
+    apart = (F.col("a_component") != F.col("b_component")) & (F.col("a_id") < F.col("b_id"))
+    rest = a.join(b, "key").where(apart & possible("a_", "b_")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
     more = confirmed(rest)
     found = connected_components(links.union(more), stages)
     found = classes.join(found, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     found = stages.store(found)
-    stages.drop(members, left, reps, more, groups, classes)
+    stages.drop(left, reps, more, groups, classes)
     return sketches.select("id", "n", "print").join(found, "print", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
