@@ -7,11 +7,12 @@ form bands; documents that share a band are candidates, and only pairs whose ful
 shingle sets agree are linked.
 
 No step lists all pairs of a group. Texts with equal shingle sets count as one. Each
-bucket first compares its members with one of them, which joins most groups of copies. For
-the texts of buckets that are still apart, the shingles that no other such text has are
-counted. Their share shows how far a text is from all others at least: each bucket is
-compared with the member that has the lowest share, the one in the middle of its group, and
-of all other pairs only those are listed that these counts allow to be linked.
+bucket first compares its members with one of them, which joins most groups of copies. The
+texts of buckets that are still apart get a bit for each of their shingles, and a count of
+those that no other such text has. The bucket is then compared with the member that has the
+lowest share of its own shingles, the one in the middle. Of all other pairs only those are
+listed that counts and bits allow to be linked: a bit that only one of two texts has is a
+shingle that the other lacks.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ PLACES = 1 << 20
 
 #: How often each bucket is compared with one of its members before pairs are listed.
 LEADERS = 2
+#: Numbers of 64 bits that hold a text's shingles; one more counts them.
+BIT_WORDS = 24
 ID_BITS = 1 << 22
 
 
@@ -88,13 +91,26 @@ def _shingle_rows(width: int):
         for batch in batches:
             for first, hashes, bounds in word_hashes(batch.column(1).to_pylist()):
                 sets = [shingles(hashes[a:b], width) for a, b in zip(bounds[:-1], bounds[1:])]
-                ids = batch.column(0).slice(first, len(sets)).to_numpy()
-                ids = np.repeat(ids, [len(s) for s in sets])
+                ids = np.repeat(batch.column(0).slice(first, len(sets)).to_numpy(), [len(s) for s in sets])
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
 
     return run
 
 
+def _shingle_bits(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, bounds in word_hashes(batch.column(1).to_pylist()):
+                bits = np.zeros((len(bounds) - 1, 64 * BIT_WORDS), dtype=bool)
+                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                    bits[i, shingles(hashes[a:b], width) % np.uint64(64 * BIT_WORDS)] = True
+                numbers = np.column_stack([np.packbits(bits, axis=1).view(np.int64), bits.sum(axis=1)])
+                rows = pa.array(list(numbers), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(bits)), rows], names=["id", "bits"])
+
+    return run
+
+
 def _likely(least: float):
     """Keep pairs whose sketches don't rule out ``least``: five standard errors below."""
     k = BANDS * ROWS
@@ -144,9 +160,10 @@ def near_duplicates(
     classes = stages.store(usable.groupBy("print").agg(F.min("id").alias("id")))
     reps = stages.store(usable.join(classes.select("id"), "id", "left_semi").select("id", "n", "bands", "sketch").distinct())
 
-    # Buckets with at least two different texts, and their members. ``own`` counts a text's
-    # shingles that no other member has, as far as they are known.
-    rows = reps.select(F.explode("bands").alias("key"), "id", "n", F.lit(0).cast("long").alias("own"))
+    # Buckets with at least two different texts, and their members, at first without bits
+    # and a count of shingles that no other member has.
+    unknown = [F.lit(0).cast("long").alias("own"), F.lit(None).cast("array<long>").alias("bits")]
+    rows = reps.select(F.explode("bands").alias("key"), "id", "n", *unknown)
     buckets = stages.store(rows.groupBy("key").count().where("count > 1").select("key"))
     members = stages.store(rows.join(buckets, "key"))
     stages.drop(buckets)
@@ -169,10 +186,15 @@ def near_duplicates(
         return links
 
     def possible(a: str, b: str) -> Column:
-        """Whether sizes and own shingles leave enough for two texts to share."""
+        """Whether sizes, own shingles and bits leave enough for two texts to share."""
         n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
-        common = F.least(n_a - F.col(f"{a}own"), n_b - F.col(f"{b}own"))
-        return 100 * common >= percent * (n_a + n_b - common)
+        bit = lambda side, i: F.get(F.col(f"{side}bits"), F.lit(i))
+        # The last number counts the bits; those that both texts have are lacking in neither.
+        both = sum(F.bit_count(bit(a, i).bitwiseAND(bit(b, i))) for i in range(BIT_WORDS))
+        enough = lambda common: 100 * common >= percent * (n_a + n_b - common)
+        by_count = enough(F.least(n_a - F.col(f"{a}own"), n_b - F.col(f"{b}own")))
+        by_bits = enough(both + F.least(n_a - bit(a, BIT_WORDS), n_b - bit(b, BIT_WORDS)))
+        return by_count & F.coalesce(by_bits, F.lit(True))
 
     def unjoined(groups: DataFrame) -> DataFrame:
         """Members of buckets in which not all belong to one group yet."""
@@ -183,15 +205,20 @@ def near_duplicates(
         return apart
 
     def with_own_shingles(apart: DataFrame) -> DataFrame:
-        found = texts_of(apart.select("id").distinct()).select("id", "text").mapInArrow(_shingle_rows(width), "id long, shingle long")
-        single = found.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
+        texts = stages.store(texts_of(apart.select("id").distinct()).select("id", "text"))
+        single = texts.mapInArrow(_shingle_rows(width), "id long, shingle long").groupBy("shingle")
+        single = single.agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
         own = stages.store(single.groupBy("id").agg(F.count("*").alias("own")))
-        return stages.store(apart.drop("own").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0))))
+        bits = texts.mapInArrow(_shingle_bits(width), "id long, bits array<long>").join(own, "id", "left")
+        bits = stages.store(bits.withColumn("own", F.coalesce("own", F.lit(0))))
+        found = stages.store(apart.drop("own", "bits").join(bits, "id"))
+        stages.drop(apart, texts, own, bits)
+        return found
 
     links, left = None, members.withColumn("component", F.col("id"))
     for attempt in range(LEADERS):
         order = F.struct(F.col("own") / F.col("n"), F.xxhash64("id", F.lit(attempt)))
-        leader = F.min_by(F.struct("id", "n", "own", "component"), order)
+        leader = F.min_by(F.struct("id", "n", "own", "bits", "component"), order)
         pairs = left.join(stages.store(left.groupBy("key").agg(leader.alias("lead"))), "key")
         pairs = pairs.where((F.col("lead.component") != F.col("component")) & possible("", "lead."))
         more = confirmed(pairs.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
@@ -202,8 +229,10 @@ def near_duplicates(
             left = with_own_shingles(left)
             members = left.drop("component")
 
-    # What is left: members of one bucket that no path joins yet.
-    a, b = (left.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "own", "component"))) for s in "ab")
+    # What is left: members of one bucket that no path joins yet, unless too many of their
+    # shingles are their own.
+    left = left.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+    a, b = (left.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "own", "bits", "component"))) for s in "ab")
     apart = (F.col("a_component") != F.col("b_component")) & (F.col("a_id") < F.col("b_id"))
     rest = a.join(b, "key").where(apart & possible("a_", "b_")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
     more = confirmed(rest)
