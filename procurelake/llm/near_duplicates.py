@@ -231,8 +231,8 @@ def near_duplicates(
 
     # What is left: members of one bucket that no path joins yet, unless too many of their
     # shingles are their own.
-    left = left.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
-    a, b = (left.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "own", "bits", "component"))) for s in "ab")
+    open_ones = left.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+    a, b = (open_ones.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "own", "bits", "component"))) for s in "ab")
     apart = (F.col("a_component") != F.col("b_component")) & (F.col("a_id") < F.col("b_id"))
     rest = a.join(b, "key").where(apart & possible("a_", "b_")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
     more = confirmed(rest)
