@@ -230,11 +230,14 @@ def near_duplicates(
             members = left.drop("component")
 
     # What is left: members of one bucket that no path joins yet, unless too many of their
-    # shingles are their own.
-    open_ones = left.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
-    a, b = (open_ones.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "own", "bits", "component"))) for s in "ab")
-    apart = (F.col("a_component") != F.col("b_component")) & (F.col("a_id") < F.col("b_id"))
-    rest = a.join(b, "key").where(apart & possible("a_", "b_")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    # shingles are their own. In every pair, one lies outside the bucket's largest group.
+    largest = stages.store(left.groupBy("key").agg(F.mode("component", deterministic=True).alias("largest")))
+    outside = F.col("component") != F.col("largest")
+    open_ones = left.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")).join(largest, "key").withColumn("outside", outside)
+    a, b = (open_ones.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("id", "n", "own", "bits", "component", "outside"))) for s in "ab")
+    apart = (F.col("a_component") != F.col("b_component")) & (~F.col("b_outside") | (F.col("a_id") < F.col("b_id")))
+    rest = a.where("a_outside").join(b, "key").where(apart & possible("a_", "b_"))
+    rest = rest.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
     more = confirmed(rest)
     found = connected_components(links.union(more), stages)
     found = classes.join(found, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
