@@ -28,8 +28,8 @@ from procurelake.sources.staging import Stages
 LENGTH = 100
 RUN = 32
 BEFORE = LENGTH - RUN  # most bytes of a repeated string before its anchor
-_CHUNK = 2 << 20
-_BLOCK = 4 << 20
+_CHUNK = 1 << 19
+_BLOCK = 1 << 19
 
 
 @lru_cache(maxsize=1)
