@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from procurelake.functions.dates import parse_date
 from procurelake.functions.numbers import integer_reason, to_integer, to_rounded_integer
-from procurelake.functions.text import normalize_email, normalize_text
+from procurelake.functions.text import is_missing, normalize_email, normalize_text
 from procurelake.operators import marts, profiling, purchasing, scoring, survivorship
+from procurelake.operators.dependencies import dependency_conflicts
 from procurelake.operators.grouping import with_group_size
 from procurelake.operators.rules import REASON, stringify
 from procurelake.operators.similarity import correct_by_frequency, frequent_values
@@ -693,6 +694,39 @@ def overdue_open_orders(spark: SparkSession, data_dir: str, as_of: dt.date) -> D
     return purchasing.overdue_orders(orders, as_of)
 
 
+def delivery_time_curves(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """How likely an order is still undelivered after so many days, open orders included."""
+    orders = cleaning.parse_order_date_columns(cleaning.parse_order_ids(_orders(spark, data_dir)))
+    return purchasing.delivery_curves(
+        orders.select(
+            F.col("_order_id").alias("order_id"),
+            F.col("_supplier_id").alias("supplier_id"),
+            F.col("_order_date").alias("order_date"),
+            F.col("_delivery_date_actual").alias("delivery_date"),
+            (~is_missing("delivery_date_actual")).alias("written"),
+        ),
+        as_of,
+    )
+
+
+def split_orders(spark: SparkSession, data_dir: str, limit: float = 5000, gap_days: int = 3) -> DataFrame:
+    """Purchases cut into several orders that stay below the approval limit one by one."""
+    layers = Layers.from_folder(spark, data_dir)
+    return purchasing.split_purchases(layers.items, layers.headers, limit, gap_days)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines priced far outside what their product usually costs."""
+    return purchasing.price_outliers(Layers.from_folder(spark, data_dir).items)
+
+
+def order_line_conflicts(spark: SparkSession, data_dir: str, min_share: float = 0.95) -> DataFrame:
+    """Order line values that contradict what another column nearly always implies."""
+    lines = explode_order_lines(spark, data_dir)
+    columns = ["order_id", "supplier_id", "product_id", "product_category"]
+    return dependency_conflicts(lines.select(*(F.col(c).cast("string") for c in columns)), columns, min_share)
+
+
 SNAPSHOT_COLUMNS = ["supplier_id", "year", "supplier_rank", "supplier_score", "total_spend"]
 
 

@@ -54,3 +54,8 @@ class Stages:
         for df in stored:
             _, path = self._paths.pop(id(df))
             _delete(self.spark, path)
+
+    def drop_all(self) -> None:
+        """Delete every table that this object stored."""
+        self._paths.clear()
+        _delete(self.spark, self.root)
