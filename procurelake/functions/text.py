@@ -4,12 +4,9 @@ Spark SQL has no Unicode normalisation function, so compatibility decomposition
 (NFKD) followed by dropping non-ASCII is compiled, once per process, into two
 lookup tables derived from Python's ``unicodedata``:
 
-* every code point of the Basic Multilingual Plane and of the Mathematical
-  Alphanumeric and Enclosed Alphanumeric Supplement blocks whose decomposition
-  keeps exactly one ASCII character feeds one ``translate`` call
-  (``é`` -> ``e``, ``Ａ`` -> ``A``);
-* the few hundred code points of the Basic Multilingual Plane that keep several
-  ASCII characters (``ﬁ`` -> ``fi``, ``½`` -> ``12``, ``™`` -> ``TM``) are
+* every code point whose decomposition keeps exactly one ASCII character feeds one
+  ``translate`` call (``é`` -> ``e``, ``Ａ`` -> ``A``);
+* the few hundred code points that keep several ASCII characters (``ﬁ`` -> ``fi``, ``½`` -> ``12``, ``™`` -> ``TM``) are
   rewritten through a literal map, only on values that contain one of them.
 
 Everything else outside ASCII is deleted afterwards, which is what the
@@ -25,8 +22,9 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code point ranges scanned when building the fold tables.
-_FOLD_RANGES = [(0x80, 0xD800), (0xE000, 0x10000), (0x1D400, 0x1D800), (0x1F100, 0x1F200)]
+# Code point ranges scanned when building the fold tables. Planes above the first two
+# hold ideographs, which decompose to ideographs.
+_FOLD_RANGES = [(0x80, 0xD800), (0xE000, 0x20000)]
 # Python's str.isspace() treats these ASCII controls as whitespace as well.
 _WS = r"\s\x1c-\x1f"
 
@@ -42,7 +40,7 @@ def fold_tables() -> tuple[str, str, dict[str, str]]:
             if len(folded) == 1:
                 src.append(ch)
                 dst.append(folded)
-            elif len(folded) > 1 and cp < 0x10000:
+            elif len(folded) > 1:
                 multi[ch] = folded
     return "".join(src), "".join(dst), multi
 

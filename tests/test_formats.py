@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from procurelake.functions.phones import normalize_phone
+from procurelake.functions.phones import dialling_rules, normalize_phone
 from procurelake.plans import jobs
 from procurelake.sources.raw import INCIDENT_SCHEMA, read_input
 
@@ -22,3 +22,28 @@ def test_international_phone_prefixes(spark):
     rows = [("0081-44-8015033", "JP"), ("+44 (0)20 7946 0958", "GB"), ("0049-30-1234567", "DE")]
     found = spark.createDataFrame(rows, "phone string, region string").select(normalize_phone(F.col("phone"), F.col("region")))
     assert [r[0] for r in found.collect()] == ["+81448015033", "+442079460958", "+49301234567"]
+
+
+def test_every_country_has_dialling_rules(spark):
+    countries = {str(c) for c in spark.sparkContext._jvm.java.util.Locale.getISOCountries()}
+    assert not countries - set(dialling_rules())
+
+
+def test_numbers_of_many_countries(spark):
+    expected = [
+        ("(876) 922-1234", "JM", "+18769221234"),  # shares +1 with the United States
+        ("8 (727) 258-12-34", "KZ", "+77272581234"),  # shares +7 with Russia
+        ("8 10 44 20 7946 0958", "RU", "+442079460958"),
+        ("011 353 1 679 1234", "CA", "+35316791234"),
+        ("06 1 234 5678", "HU", "+3612345678"),
+        ("0712 345678", "KE", "+254712345678"),
+        ("21 23 45 67", "TN", "+21621234567"),
+        ("06 6982 1234", "VA", "+390669821234"),
+        ("+999 123 4567", "FR", None),  # no country's code
+        ("+1 876 922 123", "US", None),  # a digit short
+        ("+", "US", None),
+        ("0712 345678", None, None),
+    ]
+    rows = spark.createDataFrame(expected, "phone string, region string, expected string")
+    wrong = rows.withColumn("found", normalize_phone("phone", "region")).where("not found <=> expected")
+    assert wrong.collect() == []

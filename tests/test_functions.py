@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
+import unicodedata
 
 from pyspark.sql import functions as F
 
 from procurelake.functions.dates import parse_date
 from procurelake.functions.numbers import to_integer, to_rounded_integer
-from procurelake.functions.text import is_missing, normalize_email, normalize_text
+from procurelake.functions.text import fold_to_ascii, is_missing, normalize_email, normalize_text
 
 
 def _one(spark, values, fn, dtype="string"):
@@ -41,6 +43,13 @@ def test_normalize_text(spark):
     assert got == ["Vasteras", "O'Neil-Smith 3M", None, "New York", None]
 
 
+def test_folding_equals_unicode_decomposition(spark):
+    letters = [chr(i) for i in range(1, sys.maxunicode + 1) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(letters[i : i + 5000]) for i in range(0, len(letters), 5000)]
+    expected = [unicodedata.normalize("NFKD", t).encode("ascii", "ignore").decode() for t in texts]
+    assert _one(spark, texts, fold_to_ascii) == expected
+
+
 def test_normalize_text_idempotent(spark):
     values = ["São Paulo", "MÜNCHEN", "a.b,c", "x  y"]
     once = _one(spark, values, normalize_text)
