@@ -1,7 +1,9 @@
 """Replacing personal data by surrogates of the same type and format.
 
 A detected value is replaced everywhere by the same surrogate, drawn from a keyed hash,
-so texts keep who is who without saying who it is. Digits stay digits, letters keep case
+so texts keep who is who without saying who it is. Names are replaced word by word: "Mr John
+Smith" and "Mr Smith" keep one surname, and where a text gives a name with its title, later
+mentions without the title are replaced too. Digits stay digits, letters keep case
 and script, addresses stay valid, and names keep their gender. All distinct values of
 the corpus are checked together: two values never share a surrogate, and no surrogate
 is a value that occurs. Where a corpus has more values of one format than the format has
@@ -23,6 +25,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MEN = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don")
 _WOMEN = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña")
 _NAME = r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+_MAN, _WOMAN = (rf"(?:{'|'.join(titles)})\.? " for titles in (_MEN, _WOMEN))
 
 #: Patterns by type, in the order in which they are tried at the start of a word.
 PATTERNS = {
@@ -32,8 +35,8 @@ PATTERNS = {
     "phone": r"(?<!\+)(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,5}(?:[ .-]?\d{2,5}){1,3}(?!\d)"
     r"|(?<!\+)\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}(?!\d)|(?<!\d-)\d{3}-\d{3}-\d{4}(?!-?\d)",
     "number": r"(?<!\d\.)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|(?<!\d-)\d{3}-\d{2}-\d{4}(?!-?\d)",
-    "man": rf"(?:{'|'.join(_MEN)})\.? {_NAME}",
-    "woman": rf"(?:{'|'.join(_WOMEN)})\.? {_NAME}",
+    "man": _MAN + _NAME,
+    "woman": _WOMAN + _NAME,
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
@@ -59,8 +62,10 @@ def find_values(text: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    kind = F.lit("woman")
-    for name in reversed([k for k in PATTERNS if k != "woman"]):
+    """The type of a value other than a name."""
+    *names, kind = [k for k in PATTERNS if k not in ("man", "woman")]
+    kind = F.lit(kind)
+    for name in reversed(names):
         kind = F.when(value.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
@@ -127,23 +132,18 @@ def _address(value: Column, draws: Column, more: int) -> Column:
 
 
 def _name(value: Column, kind: Column, draws: Column, more: int) -> Column:
-    """An invented name of as many words, in the script and with the gender of the old one.
+    """An invented name in the script and with the gender of the old one.
 
-    Its words have three syllables and an ending, and ``more`` syllables between them.
+    It has three syllables and an ending, and ``more`` syllables between them.
     """
 
-    def word(script: str, gender: str, i: Column) -> Column:
+    def word(script: str, gender: str) -> Column:
         table = F.array(*map(F.lit, _SYLLABLES[script]))
         endings = F.array(*map(F.lit, _ENDINGS[script][gender]))
-        places = [i * 8 + j for j in range(3)] + [(i * 20 + 4 + j) % 64 for j in range(more)]
-        parts = [F.get(table, F.get(draws, place) % 16) for place in places]
-        return F.initcap(F.concat(*parts, F.get(endings, F.get(draws, i * 8 + 3) % 4)))
-
-    def full(script: str) -> Column:
-        # The first word is the title, which stays.
-        one = lambda gender: F.array_join(F.transform(F.split(value, " "), lambda w, i: F.when(i == 0, w).otherwise(word(script, gender, i))), " ")
-        return F.when(kind == "woman", one("woman")).otherwise(one("man"))
+        parts = [F.get(table, F.get(draws, F.lit(i if i < 3 else (i + 1) % 64)) % 16) for i in range(3 + more)]
+        return F.initcap(F.concat(*parts, F.get(endings, F.get(draws, F.lit(3)) % 4)))
 
+    full = lambda script: F.when(kind == "woman", word(script, "woman")).otherwise(word(script, "man"))
     return F.when(value.rlike(r"\p{IsCyrillic}"), full("cyrillic")).otherwise(full("latin"))
 
 
@@ -170,7 +170,7 @@ def _identity(kind: Column, value: Column) -> Column:
 
 
 def surrogate_table(values: DataFrame, stages: Stages, key: str) -> DataFrame:
-    """``value, surrogate`` for distinct ``value, kind``; surrogates are distinct and new."""
+    """``value, kind, surrogate`` for distinct ``value, kind``; surrogates are distinct and new."""
     kind, value = F.col("kind"), F.col("value")
     known = stages.store(values.select("value", "kind", _identity(kind, value).alias("identity")))
     taken, done = known.select("kind", F.col("identity").alias("new")).distinct(), None
@@ -186,34 +186,63 @@ def surrogate_table(values: DataFrame, stages: Stages, key: str) -> DataFrame:
         keep = stages.store(marked.join(again, ["kind", "identity"], "left_anti").select("value", "kind", "surrogate", "new"))
         done = keep if done is None else done.union(keep)
         if again.isEmpty():
-            return done.select("value", "surrogate")
+            return done.select("value", "kind", "surrogate")
         if attempt == MOST_DRAWS:
             raise RuntimeError("the corpus has more IP addresses than there are surrogates for")
         known = stages.store(known.join(again, ["kind", "identity"], "left_semi").select("value", "kind", "identity"))
 
 
+def _words(value: Column) -> Column:
+    """What gets a surrogate of its own: each word of a name without its title, or the value."""
+    title = F.regexp_extract(value, f"^(?:{_MAN}|{_WOMAN})", 0)
+    gender = F.when(value.rlike(f"^{_MAN}"), "man").when(value.rlike(f"^{_WOMAN}"), "woman")
+    named = F.transform(F.split(F.substr(value, F.length(title) + 1), " "), lambda w, i: F.struct(F.when(i == 0, title).otherwise(F.lit(" ")).alias("before"), w.alias("value"), gender.alias("gender")))
+    return F.when(gender.isNotNull(), named).otherwise(F.array(F.struct(F.lit("").alias("before"), value.alias("value"), gender.alias("gender"))))
+
+
+def _later_mentions(words: Column) -> Column:
+    """What to look for, and what to put there, where the name of ``words`` has no title."""
+    whole = lambda w, then="": F.concat(F.lit(r"(?<![\p{L}\p{N}])"), w, F.lit(then))
+    end = r"(?![\p{L}\p{N}])"
+    entry = lambda rank, find, new: F.struct(F.lit(rank).alias("rank"), find.alias("find"), new.alias("new"))
+    first, last = words[0], F.element_at(words, -1)
+    surname = entry(1, whole(last["value"], end), last["surrogate"])
+    # A first name alone may be a common word; it counts before its surname.
+    given = entry(0, F.concat(whole(first["value"], "(?= "), last["value"], F.lit(end + ")")), first["surrogate"])
+    return F.when(first["gender"].isNull(), F.array().cast("array<struct<rank:int,find:string,new:string>>")).when(F.size(words) == 1, F.array(surname)).otherwise(F.array(given, surname))
+
+
 def replace_personal_data(docs: DataFrame, key: str, stages: Stages, text: str = "text") -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``n_replaced`` (int).
 
-    The same ``key`` gives the same surrogates in every run. NULL texts stay NULL. Other
-    columns and repeated rows stay as they are; a column ``n_replaced`` is replaced.
+    ``n_replaced`` counts values, not the later mentions of a name without its title. The
+    same ``key`` gives the same surrogates in every run. NULL texts stay NULL. Other columns,
+    whatever their names, and repeated rows stay as they are; a column ``n_replaced`` is
+    replaced. Texts of any length are searched whole.
     """
     docs = docs.drop("n_replaced")
     body = F.col(f"`{text}`")
     n_found = F.coalesce(F.size(find_values(body)), F.lit(0))
-    dirty = docs.select(body.alias("_text")).where(F.size(find_values(body)) > 0).distinct()
-    dirty = stages.store(dirty.select(F.sha2("_text", 256).alias("_id"), find_values(F.col("_text")).alias("_found")))
-    places = dirty.select("_id", F.posexplode("_found").alias("i", "value"))
-    values = places.select("value").distinct().withColumn("kind", kind_of(F.col("value")))
-    table = surrogate_table(values, stages, key)
+    dirty = docs.select(body.alias("text")).where(F.size(find_values(body)) > 0).distinct()
+    dirty = stages.store(dirty.select(F.sha2("text", 256).alias("id"), find_values(F.col("text")).alias("found")))
+    places = dirty.select("id", F.posexplode("found").alias("i", "value"))
+    places = places.select("id", "i", F.posexplode(_words(F.col("value"))).alias("j", "word")).select("id", "i", "j", "word.*")
+    values = places.select("value", "gender").distinct().select("value", F.coalesce("gender", kind_of(F.col("value"))).alias("kind"))
+    table = surrogate_table(values, stages, key).withColumn("gender", F.when(F.col("kind").isin("man", "woman"), F.col("kind")))
     # A value without a surrogate must not take its text along or stay unnoticed.
     given = lambda name: F.coalesce(name, F.raise_error(F.lit("a personal value has no surrogate")))
-    places = places.join(table, "value", "left").select("_id", "i", given("surrogate").alias("surrogate"))
-    new = places.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("i", "surrogate"))).alias("_new"))
-    new = stages.store(new.select("_id", F.col("_new.surrogate").alias("_new")))
-    kept = F.split(body, ANY, -1)
-    mended = F.array_join(F.transform(kept, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i), F.lit("")))), "")
+    same = (places["value"] == table["value"]) & places["gender"].eqNullSafe(table["gender"])
+    word = F.struct("j", "before", places["value"], places["gender"], given("surrogate").alias("surrogate"))
+    drawn = places.join(table, same, "left").select("id", "i", word.alias("word")).repartition("id")
+    drawn = drawn.groupBy("id", "i").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    new = F.array_join(F.transform("words", lambda w: F.concat(w["before"], w["surrogate"])), "").alias("new")
+    drawn = drawn.select("id", F.struct("i", new).alias("new"), _later_mentions(F.col("words")).alias("names"))
+    new = drawn.groupBy("id").agg(F.sort_array(F.collect_list("new"))["new"].alias("new"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("names")))).alias("names"))
+    new = stages.store(new)
+
+    untitled = lambda part: F.when(F.size("names") == 0, part).otherwise(F.aggregate("names", part, lambda t, n: F.regexp_replace(t, n["find"], n["new"])))
+    mended = F.array_join(F.transform(F.split("text", ANY, -1), lambda part, i: F.concat(untitled(part), F.coalesce(F.get("new", i), F.lit("")))), "")
     clean = docs.where(n_found == 0).withColumn("n_replaced", F.lit(0))
-    changed = docs.where(n_found > 0).withColumn("_id", F.sha2(body, 256)).join(new, "_id", "left").withColumn("_new", given("_new"))
-    changed = changed.withColumns({text: mended, "n_replaced": F.size("_new")}).select(*clean.columns)
+    changed = docs.where(n_found > 0).select(F.struct("*").alias("row"), body.alias("text"), F.sha2(body, 256).alias("id")).join(new, "id", "left").withColumn("new", given("new"))
+    changed = changed.select(*(mended.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns), F.size("new").alias("n_replaced"))
     return clean.union(changed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -58,7 +59,7 @@ def test_packing_gives_back_every_token(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = [(1, None), (2, ""), (3, prose(3, 3000)), *((i, prose(i, 40 * i)) for i in range(4, 30)), (4, "again")]
+    rows = [(1, None), (2, ""), (3, prose(3, 3000)), (50, "a" + " " * 1_200_000 + "b"), *((i, prose(i, 40 * i)) for i in range(4, 30)), (4, "again")]
     packed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).coalesce(1), path).collect()
     tokenizer = Tokenizer.from_file(path)
     expected = sorted((i, *tokenizer.encode(t or "", add_special_tokens=False).ids, 1) for i, t in rows)
@@ -128,6 +129,19 @@ def test_surrogates_keep_format_and_identity(spark, stages):
     assert first.lower() == second.lower() and first.endswith(".org")
 
 
+def test_later_mentions_keep_the_surrogate_of_a_name(spark, stages):
+    # Made-up people.
+    text = "Mr John Smith came. John Smith left, and Mr Smith rang. Smith & Smithson: Mrs Smith. a@b.de"
+    rows = spark.createDataFrame([(1, text, "kept"), (2, "John Smith", "kept")], "doc_id long, text string, _id string")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(rows, "key", stages).collect()}
+    assert all(r._id == "kept" for r in found.values()) and found[1].n_replaced == 4
+    assert found[2].text == "John Smith"  # nothing in this text says that it is a person
+    name = re.match(r"Mr (\w+) (\w+) came", found[1].text)
+    first, last = name.groups()
+    assert found[1].text.startswith(f"Mr {first} {last} came. {first} {last} left, and Mr {last} rang. {last} & Smithson: Mrs ")
+    assert first != "John" and not re.search(r"\bSmith\b", found[1].text)
+
+
 def test_surrogates_do_not_run_out(spark, stages):
     # Made-up names and addresses, more than there are surrogates of their length.
     letters = "abcdefghijklmnopqrstuvwxyz"
