@@ -47,6 +47,22 @@ def _encoding(vocabulary: bytes):
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_encoding(vocabulary: bytes):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_buffer(vocabulary)
+
+
+def encode(text: str, vocabulary: bytes) -> np.ndarray:
+    """The token ids of a text of any length."""
+    try:
+        return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The fast encoder's splitter gives up on blanks in a row by the million.
+        return np.array(_patient_encoding(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 class SumOfSquaresPacker:
     """Places pieces of at most ``window`` tokens; yields ``(sequence, pieces)`` when done.
 
@@ -119,7 +135,8 @@ def pack_documents(
     ``token_ids`` (little-endian unsigned 32-bit numbers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence. ``end_id`` closes every
     document. NULL and empty texts are one end token. Repeated rows are packed
-    each. ``tokenizer_file`` is read on the driver and sent to the tasks once.
+    each. Windows that are still open when a partition has more than 4,096 of them are cut
+    and joined early, which bounds memory. ``tokenizer_file`` is read on the driver and sent to the tasks once.
     """
     with open(os.path.expanduser(tokenizer_file), "rb") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -129,7 +146,6 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(vocabulary.value).encode_to_numpy
         packer, rows = SumOfSquaresPacker(window), []
         sequence = TaskContext.get().partitionId() << 36
         arrow_schema = None
@@ -156,7 +172,7 @@ def pack_documents(
             if arrow_schema is None:
                 arrow_schema = pa.schema([(doc_id, batch.schema.field(0).type)] + [(f.name, pa.binary() if f.name == "token_ids" else pa.int64()) for f in schema.fields[1:]])
             for doc, body in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encode(body.as_py() or "", allowed_special="all"), np.uint32(end_id))
+                ids = np.append(encode(body.as_py() or "", vocabulary.value), np.uint32(end_id))
                 for start in range(0, len(ids), window):
                     size += add(packer.place((doc.as_py(), start, ids[start : start + window], len(ids))))
                 if size > 2_000_000:
