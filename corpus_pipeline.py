@@ -36,8 +36,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words of a benchmark item."""
+    """Drop documents that contain ten consecutive words of a benchmark item.
+
+    Items of fewer words are left out: a common phrase is no sign of contamination.
+    """
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    benchmark = benchmark.where(F.size(decontamination.index_words(F.col("text"))) >= 10)
     found = decontamination.contamination(docs, benchmark, Stages(spark, "decontamination"))
     return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*_columns(docs))
 
