@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date styles, tried in this order on the text trimmed of spaces:
-# year-month-day with dashes, year/month/day with slashes, day-month-year with
-# dashes, and year-month-day with dashes followed by T and hh:mm:ss. Years have
-# four digits, months and days one or two.
-_YMD = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})\z"
-_DMY = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"
-_YMD_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})T([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
-
-
-def _as_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+# Accepted date styles, on the text trimmed of spaces: year-month-day with dashes, optionally
+# followed by T and hh:mm:ss, year/month/day with slashes, and day-month-year with dashes.
+# Years have four digits, months and days have one or two.
+_YEAR_FIRST = r"^\d{4}(?:/\d{1,2}/\d{1,2}|-\d{1,2}-\d{1,2}(?:T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)\z"
+_DAY_FIRST = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"
 
 
 def parse_date(col: Column | str) -> Column:
@@ -28,19 +21,9 @@ def parse_date(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     s = F.trim(c.cast("string"))
-    ymd = _as_date(F.regexp_extract(s, _YMD, 1), F.regexp_extract(s, _YMD, 3), F.regexp_extract(s, _YMD, 4))
-    dmy = _as_date(F.regexp_extract(s, _DMY, 3), F.regexp_extract(s, _DMY, 2), F.regexp_extract(s, _DMY, 1))
-    ymdt = _as_date(
-        F.regexp_extract(s, _YMD_TIME, 1),
-        F.regexp_extract(s, _YMD_TIME, 2),
-        F.regexp_extract(s, _YMD_TIME, 3),
-    )
-    return (
-        F.when(s.rlike(_YMD), ymd)
-        .when(s.rlike(_DMY), dmy)
-        .when(s.rlike(_YMD_TIME), ymdt)
-        .otherwise(F.lit(None).cast("date"))
-    )
+    day = F.substring_index(F.translate(s, "/", "-"), "T", 1)
+    turned = F.regexp_replace(s, _DAY_FIRST, "$3-$2-$1")
+    return F.when(s.rlike(_YEAR_FIRST), day.try_cast("date")).when(s.rlike(_DAY_FIRST), turned.try_cast("date"))
 
 
 def month_start(col: Column | str) -> Column:

@@ -62,13 +62,16 @@ def fold_to_ascii(col: Column | str) -> Column:
         F.transform(F.split(c, ""), lambda ch: F.coalesce(F.element_at(expansions, ch), ch)), ""
     )
     widened = F.when(c.rlike(char_class), expanded).otherwise(c)
-    return F.regexp_replace(F.translate(widened, src, dst), r"[^\x00-\x7F]", "")
+    folded = F.regexp_replace(F.translate(widened, src, dst), r"[^\x00-\x7F]", "")
+    return F.when(c.rlike(r"[^\x00-\x7F]"), folded).otherwise(c)
 
 
 def title_case(col: Column | str) -> Column:
     """ASCII title case: a letter is upper case at the start or after a non-letter."""
-    runs = F.regexp_extract_all(_col(col), F.lit(r"([A-Za-z]+|[^A-Za-z]+)"), 1)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    c = _col(col)
+    runs = F.regexp_extract_all(c, F.lit(r"([A-Za-z]+|[^A-Za-z]+)"), 1)
+    mixed = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    return F.when(c.rlike(r"^[A-Za-z ]*\z"), F.initcap(c)).otherwise(mixed)
 
 
 def normalize_text(col: Column | str) -> Column:
@@ -83,7 +86,8 @@ def normalize_text(col: Column | str) -> Column:
     s = fold_to_ascii(col)
     s = F.regexp_replace(s, rf"[^A-Za-z0-9{_WS}\-']", " ")
     s = F.trim(F.regexp_replace(s, rf"[{_WS}]+", " "))
-    return F.nullif(title_case(s), F.lit(""))
+    # A one-element array names the cleaned text, so that it is computed once per row.
+    return F.transform(F.array(s), lambda text: F.when(text != "", title_case(text)))[0]
 
 
 # An address: one '@', no whitespace, text before it, a dot inside the part after it.

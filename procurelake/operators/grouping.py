@@ -69,3 +69,25 @@ def mark_first(
         )
     winners = winners.withColumn(flag, F.lit(True))
     return df.join(winners, on=row_id, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def later_copies(
+    df: DataFrame, keys: list[str], row_id: list[str], stage: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The ``row_id`` of every row but one of each group equal in ``keys`` (NULL keys match).
+
+    Only a 64-bit hash of each row is shuffled to find rows that may have a copy; the keys
+    themselves are compared among those. ``stage`` stores both small tables, so that the
+    joins with them can be broadcast or split by their true size.
+    """
+    stage = stage or (lambda table: table)
+    hashed = df.select(*row_id, *[k for k in keys if k not in row_id], F.xxhash64(*keys).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    suspects = stage(hashed.join(stage(repeated), "_hash", "left_semi").drop("_hash"))
+    return stage(mark_first(suspects, keys, row_id).where(~F.col("_first")).select(*row_id))
+
+
+def tag_copies(df: DataFrame, copies: DataFrame, row_id: list[str], flag: str = "_copy") -> DataFrame:
+    """Add ``flag``: whether the row is listed in ``copies``."""
+    marked = df.join(copies.withColumn(flag, F.lit(True)), on=row_id, how="left")
+    return marked.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

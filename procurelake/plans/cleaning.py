@@ -20,7 +20,7 @@ from procurelake.functions.dates import parse_date
 from procurelake.functions.numbers import integer_reason, to_integer, to_rounded_integer
 from procurelake.functions.phones import normalize_phone
 from procurelake.functions.text import is_missing, normalize_email, normalize_text
-from procurelake.operators.grouping import mark_first, with_group_size
+from procurelake.operators.grouping import later_copies, mark_first, tag_copies, with_group_size
 from procurelake.operators.profiling import missing_report
 from procurelake.operators.rules import (
     REASON,
@@ -81,8 +81,9 @@ def check_orders(
     items keep one copy); delivery_date_expected_before_order_date;
     delivery_date_actual_before_order_date; supplier_id_not_in_reference.
     Unparseable dates become NULL and pass. ``orders`` must carry a row id.
-    ``stage`` stores the distinct supplier ids before the join: adaptive execution
-    splits the orders of a hot supplier only if no aggregate feeds the join.
+    ``stage`` stores the parsed orders, the copies found among them and the distinct
+    supplier ids: adaptive execution splits the orders of a hot supplier only if no
+    aggregate feeds the join.
     """
     df = start_rules(orders)
     df = tag(df, order_missing_condition(orders), "missing_values")
@@ -91,8 +92,10 @@ def check_orders(
     df = tag(df, F.col("_supplier_id").isNull(), "invalid_supplier_id")
     df = parse_order_date_columns(df)
     keys = ["_order_id", "_supplier_id", *[f"_{c}" for c in ORDER_DATES], "items"]
-    df = mark_first(df, keys, [ROW_ID], subset=still_valid(), flag="_first")
-    df = tag(df, ~F.col("_first"), "full_duplicated_line").drop("_first")
+    # Stored once, so that the search for copies doesn't read the ids and dates again.
+    df = stage(df) if stage else df
+    df = tag_copies(df, later_copies(df.where(still_valid()), keys, [ROW_ID], stage), [ROW_ID])
+    df = tag(df, F.col("_copy"), "full_duplicated_line").drop("_copy")
     df = tag(df, F.col("_delivery_date_expected") < F.col("_order_date"), "delivery_date_expected_before_order_date")
     df = tag(df, F.col("_delivery_date_actual") < F.col("_order_date"), "delivery_date_actual_before_order_date")
     known = supplier_ids.select(F.col(id_col).cast("bigint").alias("_known_supplier")).distinct()
@@ -146,7 +149,7 @@ def explode_lines(orders: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def check_items(checked_orders: DataFrame) -> DataFrame:
+def check_items(checked_orders: DataFrame, stage: Stage | None = None) -> DataFrame:
     """Lines of valid orders, tagged full_duplicated_line when they repeat.
 
     Lines equal in all seven columns (raw quantity, NULL equal to NULL) keep one
@@ -156,8 +159,9 @@ def check_items(checked_orders: DataFrame) -> DataFrame:
         F.col(ROW_ID), F.col("_order_id").alias("order_id"), "items"
     )
     lines = start_rules(explode_lines(valid, [ROW_ID, "order_id"]))
-    lines = mark_first(lines, ITEM_COLUMNS, [ROW_ID, "item_index"], flag="_first")
-    return tag(lines, ~F.col("_first"), "full_duplicated_line").drop("_first")
+    line_id = [ROW_ID, "item_index"]
+    lines = tag_copies(lines, later_copies(lines, ITEM_COLUMNS, line_id, stage), line_id)
+    return tag(lines, F.col("_copy"), "full_duplicated_line").drop("_copy")
 
 
 def clean_items(checked_items: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class Layers:
 
     @cached_property
     def checked_items(self) -> DataFrame:
-        return cleaning.check_items(self.checked_orders)
+        return cleaning.check_items(self.checked_orders, self.stages.store)
 
     @cached_property
     def items(self) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from procurelake.operators.grouping import mark_first, with_group_size
+from procurelake.operators.grouping import later_copies, mark_first, with_group_size
 
 
 def _rows():
@@ -42,3 +42,13 @@ def test_mark_first_picks_smallest_order_then_row_id(spark):
     winners = {r.rid for r in flagged.where("_first").collect()}
     assert winners == {v[1] for v in expected.values()}
     assert flagged.count() == len(rows)
+
+
+def test_later_copies_leave_one_row_of_each_group(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "rid long, k string, day int")
+    copies = {r.rid for r in later_copies(df, ["k", "day"], ["rid"]).collect()}
+    first = {}
+    for rid, key, day in rows:
+        first.setdefault((key, day), rid)
+    assert copies == {r[0] for r in rows} - set(first.values())
