@@ -17,6 +17,8 @@ with Spark's native ``levenshtein``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,17 +115,24 @@ def best_corrections(df: DataFrame, col: str, min_count: int = 2, threshold: flo
 
 
 def correct_by_frequency(
-    df: DataFrame, col: str, min_count: int = 2, threshold: float = 85, out: str | None = None
+    df: DataFrame,
+    col: str,
+    min_count: int = 2,
+    threshold: float = 85,
+    out: str | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replace rare spellings in ``col`` by their best frequent match.
 
     NULLs pass through; with no frequent values nothing changes. Frequency is
     counted over every row of ``df``. Writes the result to ``out`` (default:
-    ``col`` itself).
+    ``col`` itself). ``stage`` stores the corrections before the join, so that it can be
+    broadcast, or the rows of a very common value split.
     """
     fixes = best_corrections(df, col, min_count, threshold).select(
         F.col("value").alias("_fix_value"), F.col("corrected").alias("_fix")
     )
+    fixes = stage(fixes) if stage else fixes
     target = out or col
     return (
         df.join(fixes, df[col] == fixes["_fix_value"], "left")

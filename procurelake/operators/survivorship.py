@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ def pick_survivors(
     row_id: str,
     tie_columns: list[str] | None = None,
     null_columns: list[str] | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Flag one survivor per group of ``keys`` (NULL matches NULL).
 
@@ -33,7 +36,8 @@ def pick_survivors(
     columns (of ``null_columns``, if given), then to the smallest values of ``tie_columns``, then to the row id
     (only exact copies are still tied by then). Adds ``survivor_id`` (the
     group's survivor id) and ``is_survivor`` to every row. The winner per group
-    is a partial aggregate, so a very large group never sorts in one task.
+    is a partial aggregate, so a very large group never sorts in one task. ``stage`` stores
+    the winners before they are joined, so that adaptive execution can split such a group.
     """
     tie_columns = tie_columns or []
     nulls = sum((F.col(c).isNull().cast("int") for c in null_columns or df.columns if not c.startswith("_")), F.lit(0))
@@ -46,6 +50,7 @@ def pick_survivors(
         F.col(row_id).alias("_rid"),
     )
     best = df.groupBy(*keys).agg(F.min(order).alias("_best"))
+    best = stage(best) if stage else best
     joined = null_safe_join(df, best, keys, "left")
     return joined.withColumn(SURVIVOR_ID, F.col("_best._id")).withColumn(
         SURVIVOR_FLAG, F.col("_best._rid") == F.col(row_id)

@@ -281,16 +281,18 @@ def standardize_suppliers(
     if stage is not None:
         df = stage(df)
     if correct_spelling:
-        df = correct_by_frequency(df, "city")
-        df = correct_by_frequency(df, "country")
+        df = correct_by_frequency(df, "city", stage=stage)
+        df = correct_by_frequency(df, "country", stage=stage)
     df = resolve_country_code(df, "country", "_code").withColumn("country_code", F.col("_code")).drop("_code")
     return df.withColumn("phone_number", normalize_phone("phone_number", "country_code"))
 
 
-def supplier_survivorship(standardized: DataFrame) -> DataFrame:
+def supplier_survivorship(standardized: DataFrame, stage: Stage | None = None) -> DataFrame:
     """Every standardised supplier row with ``survivor_id`` and ``is_survivor``."""
     ties = [c for c in SUPPLIER_COLUMNS if c not in BUSINESS_KEYS and c != "supplier_id"]
-    return pick_survivors(standardized, BUSINESS_KEYS, "last_change_date", "supplier_id", ROW_ID, ties, SUPPLIER_COLUMNS)
+    return pick_survivors(
+        standardized, BUSINESS_KEYS, "last_change_date", "supplier_id", ROW_ID, ties, SUPPLIER_COLUMNS, stage
+    )
 
 
 @dataclass(frozen=True)
@@ -318,7 +320,7 @@ def clean_suppliers(
     standardized = standardize_suppliers(suppliers, correct_spelling, stage)
     if stage is not None:
         standardized = stage(standardized)
-    ranked = supplier_survivorship(standardized)
+    ranked = supplier_survivorship(standardized, stage)
     clean = ranked.where(F.col(SURVIVOR_FLAG)).select(*SUPPLIER_COLUMNS)
     stamp = F.lit(run_ts).cast("timestamp") if run_ts else F.current_timestamp()
     quarantine = ranked.where(~F.col(SURVIVOR_FLAG)).select(

@@ -342,7 +342,7 @@ def correct_city_spelling(
 ) -> DataFrame:
     """Rare normalised cities replaced by the most similar frequent one (> threshold)."""
     s = _suppliers(spark, data_dir).select("supplier_id", F.col("city").alias("raw_city"), normalize_text("city").alias("city"))
-    corrected = correct_by_frequency(s, "city", min_count, threshold, out="corrected_city")
+    corrected = correct_by_frequency(s, "city", min_count, threshold, out="corrected_city", stage=_store_once)
     return corrected.withColumn("corrected", ~F.col("city").eqNullSafe(F.col("corrected_city")))
 
 
@@ -358,7 +358,7 @@ def _store_once(df: DataFrame) -> DataFrame:
 
 def supplier_survivors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """One survivor per normalised business identity; losers stored in quarantine."""
-    ranked = _store_once(cleaning.supplier_survivorship(_standardized(spark, data_dir)))
+    ranked = _store_once(cleaning.supplier_survivorship(_standardized(spark, data_dir), _store_once))
     losers = ranked.where(~F.col(survivorship.SURVIVOR_FLAG)).select(
         *SUPPLIER_COLUMNS,
         "last_change_date",
@@ -376,12 +376,12 @@ def supplier_survivors(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def supplier_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losing duplicate supplier ids mapped to their survivor's id."""
-    return survivorship.survivor_map(cleaning.supplier_survivorship(_standardized(spark, data_dir)))
+    return survivorship.survivor_map(_store_once(cleaning.supplier_survivorship(_standardized(spark, data_dir), _store_once)))
 
 
 def remap_order_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order supplier references rewritten from losing duplicate ids to survivors."""
-    mapping = supplier_id_map(spark, data_dir)
+    mapping = _store_once(supplier_id_map(spark, data_dir))
     o = _orders(spark, data_dir).select("order_id", F.col("supplier_id").alias("raw_supplier_id"), "supplier_id")
     return survivorship.remap_keys(o, mapping, "supplier_id").select("order_id", "raw_supplier_id", "supplier_id", "remapped")
 
@@ -614,7 +614,7 @@ def supplier_scores_long(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Scored supplier-years in equal bins from 0 to 100."""
-    return scoring.score_histogram(scoring.add_scores(Layers.from_folder(spark, data_dir).supplier_yearly), bins)
+    return scoring.score_histogram(scoring.add_scores(_layers(spark, data_dir).stored("supplier_yearly")), bins)
 
 
 def top_suppliers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -646,7 +646,7 @@ def supplier_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def within_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with spend normalised and ranks taken within each year."""
-    yearly = Layers.from_folder(spark, data_dir).supplier_yearly
+    yearly = _layers(spark, data_dir).stored("supplier_yearly")
     ranked = scoring.rank_suppliers(scoring.add_scores(yearly, by=["year"]), by=["year"])
     return ranked.select("supplier_id", "year", "activity_score", "supplier_score", "supplier_rank")
 
