@@ -96,17 +96,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, stages: Stages, width:
     return index.select("row", "doc_id", "n_words"), matches
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, stages: Stages, width: int = 10) -> DataFrame:
-    """Per document: ``row, doc_id, n_words, n_hit`` (words inside an exact match), ``item_ids``.
-
-    ``item_ids`` are text, sorted, without repeats. An item without an id counts for
-    ``n_hit`` only. Every row of ``docs`` gives one row, also if its id is repeated or NULL.
+def contamination(docs: DataFrame, benchmark: DataFrame, stages: Stages, width: int = 10, slack: int = 0) -> DataFrame:
+    """Per document: ``row, doc_id, n_words, n_hit, item_ids, near_item_ids``.
+
+    ``n_hit`` counts the words inside an exact match, and ``item_ids`` are the items with one.
+    ``near_item_ids`` are the items found only with words moved or inserted, at most ``slack``
+    words from their places. Both are text, sorted, without repeats. An item without an id
+    counts for ``n_hit`` only. Every row of ``docs`` gives one row, also if its id is repeated
+    or NULL; a NULL or empty text has no words and no matches.
     """
-    rows, matches = find_passages(docs, benchmark, stages, width)
-    covered = matches.select("row", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
+    rows, matches = find_passages(docs, benchmark, stages, width, slack)
+    covered = matches.where("exact").select("row", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
     hits = covered.groupBy("row").agg(F.count("*").alias("n_hit"))
-    items = matches.select("row", F.col("item_id").cast("string").alias("item_id")).distinct()
-    items = items.groupBy("row").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
-    return rows.join(hits.join(items, "row"), "row", "left").select(
-        "row", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
+    items = matches.groupBy("row", F.col("item_id").cast("string").alias("item_id")).agg(F.max("exact").alias("exact"))
+    listed = lambda found: F.sort_array(F.collect_list(F.when(found, F.col("item_id"))))
+    items = items.groupBy("row").agg(listed(F.col("exact")).alias("item_ids"), listed(~F.col("exact")).alias("near_item_ids"))
+    none = F.array().cast("array<string>")
+    return rows.join(items.join(hits, "row", "left"), "row", "left").select(
+        "row", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("item_ids", none).alias("item_ids"), F.coalesce("near_item_ids", none).alias("near_item_ids"),
     )

@@ -78,12 +78,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents contain ten consecutive words of a benchmark item, and how much."""
+    """Which documents contain ten consecutive words of a benchmark item, and how much.
+
+    ``near_items`` lists, comma-separated, the items of which a document holds ten words
+    only scattered, each at most two words before or after its place.
+    """
     docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
-    found = decontamination.contamination(docs, benchmark, Stages(spark, "decontamination"))
+    found = decontamination.contamination(docs, benchmark, Stages(spark, "decontamination"), slack=2)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join("near_item_ids", ",").alias("near_items"),
     )
 
 

@@ -116,6 +116,30 @@ def test_benchmark_passages(spark, stages):
     assert found[0][2:] == (14, ["7"])
     _, near = decontamination.find_passages(docs, benchmark, stages, slack=2)
     assert near.where("not exact and item_id = 7").count() > 0
+    near = {r.doc_id: (r.n_hit, r.near_item_ids) for r in decontamination.contamination(docs, benchmark, stages, slack=2).collect()}
+    assert near[4] == (0, ["7"]) and near[1] == (14, []) and near[2] == (0, [])
+
+
+def test_benchmark_passages_equal_a_search_for_every_window(spark, stages):
+    rng = random.Random(8)
+    items = {i: " ".join(rng.choice("abcd") for _ in range(n)) for i, n in enumerate([2, 4, 5, 7, 7, 9, 0])}
+    texts = {i: ", ".join(rng.choice("ABcde") for _ in range(rng.randint(0, 60))) for i in range(60)}
+    texts[60] = "; ".join(["a"] * 40 + items[5].split() * 30)
+    expected = {}
+    for i, text in texts.items():
+        words, hit, found = re.findall("[a-z]", text.lower()), set(), set()
+        for item, content in items.items():
+            w = content.split()
+            width = min(4, len(w))
+            windows = {tuple(w[k : k + width]) for k in range(len(w) - width + 1)} if w else set()
+            for k in range(len(words)):
+                if width and tuple(words[k : k + width]) in windows:
+                    hit |= set(range(k, k + width))
+                    found.add(str(item))
+        expected[i] = (len(words), len(hit), sorted(found))
+    docs, benchmark = spark.createDataFrame(list(texts.items()), SCHEMA), spark.createDataFrame(list(items.items()), "item_id long, text string")
+    rows = decontamination.contamination(docs, benchmark, stages, width=4, slack=1).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in rows} == expected
 
 
 def test_surrogates_keep_format_and_identity(spark, stages):
