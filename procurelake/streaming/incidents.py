@@ -1,224 +1,167 @@
-"""Continuous incident cleaning with retractions, and monthly counts kept current.
-
-Incident reports arrive as files. A report is clean only if its incident_id is
-unique over everything received so far, so a later copy must withdraw an
-earlier clean row. The stream therefore keeps, per incident_id, how many rows
-were seen and the first row (``applyInPandasWithState``), and emits signed
-changes:
-
-* the first row of an id is a *candidate* (+1);
-* when a second row arrives the candidate is withdrawn (-1) and every row of
-  the id, earlier and new, goes to quarantine as duplicate_incident_id;
-* rows without an id go to quarantine as missing_incident_id.
-
-Each micro-batch classifies candidates against the static clean orders (order
-id rules), normalises them, and writes its changes to its own ``batch_id``
-partition with a partition overwrite: a batch replayed after a restart
-replaces its own output, so nothing is lost or counted twice. The current
-clean table, quarantine and monthly counts are the sums of the signed changes
-(``compact``), which equal the batch job's result whatever the batch
+"""Continuous incident cleaning with withdrawals, and monthly counts kept current.
+
+Incident reports arrive as files. A report is clean only if its incident_id is unique over
+everything received so far, so a later copy must withdraw an earlier clean row. Each
+micro-batch therefore adds signed rows to the table ``changes``:
+
+* a report whose id is new is judged by the order id rules: clean or quarantine (+1);
+* when an id comes again, all its reports of this batch go to quarantine as
+  duplicate_incident_id. If it had come once before, that row is withdrawn (-1) and goes
+  to quarantine for the same reason.
+
+``seen`` holds how many reports each batch brought for each id. A batch reads from it, and
+from the static order headers, only what its own ids and orders need, by joins against its
+own small tables. The current clean table, quarantine and monthly counts are sums of the
+signed rows. They equal the result of cleaning everything at once, whatever the batch
 boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from procurelake.functions.dates import parse_date
 from procurelake.functions.numbers import integer_reason, to_integer
 from procurelake.functions.text import normalize_text
 from procurelake.sources.raw import INCIDENT_SCHEMA
 from procurelake.sources.staging import Stages
+from procurelake.streaming.batches import BatchTables
 
 RAW_FIELDS = ["incident_type", "severity", "incident_date", "order_id", "description"]
-
+CLEAN_COLUMNS = ["incident_id", "order_id", "incident_type", "severity", "incident_date", "description"]
 CHANGE_SCHEMA = (
-    "kind string, sign int, incident_id long, incident_type string, severity string, "
-    "incident_date string, order_id string, description string, quarantine_reason string"
+    "kind string, sign int, incident_id long, clean_order_id long, clean_incident_type string, "
+    "clean_severity string, clean_incident_date date, clean_description string, incident_type string, "
+    "severity string, incident_date string, order_id string, description string, quarantine_reason string"
 )
-STATE_SCHEMA = (
-    "seen long, incident_type string, severity string, incident_date string, order_id string, description string"
-)
-CLEAN_COLUMNS = ["incident_id", "order_id", "incident_type", "severity", "incident_date", "description"]
-
-
-def _changes(rows: pd.DataFrame, kind: str, sign: int, key, reason) -> pd.DataFrame:
-    out = rows[RAW_FIELDS].copy()
-    out.insert(0, "incident_id", pd.array([key] * len(out), dtype="Int64"))
-    out.insert(0, "sign", sign)
-    out.insert(0, "kind", kind)
-    out["quarantine_reason"] = reason
-    return out[["kind", "sign", "incident_id", *RAW_FIELDS, "quarantine_reason"]]
-
-
-def track_duplicates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per incident_id: emit candidate and duplicate changes, keeping the first row."""
-    incident_id = int(key[0])
-    seen, first = 0, None
-    if state.exists:
-        seen, *values = state.get
-        first = pd.DataFrame([dict(zip(RAW_FIELDS, values))])
-    # One Arrow batch at a time: a much repeated id never fills the memory.
-    for rows in batches:
-        if rows.empty:
-            continue
-        if seen == 0 and len(rows) == 1:
-            yield _changes(rows, "candidate", 1, incident_id, None)
-        else:
-            if seen == 1:
-                yield _changes(first, "candidate", -1, incident_id, None)
-                yield _changes(first, "quarantine", 1, incident_id, "duplicate_incident_id")
-            yield _changes(rows, "quarantine", 1, incident_id, "duplicate_incident_id")
-        first = rows.iloc[[0]][RAW_FIELDS] if first is None else first
-        seen += len(rows)
-    state.update((int(seen), *[first.iloc[0][f] for f in RAW_FIELDS]))
-
-
-def signed_changes(stream: DataFrame) -> DataFrame:
-    """The stateful duplicate tracking over a stream of raw incidents.
-
-    Rows without an id need no state: they go to quarantine before the grouping.
-    """
-    tracked = stream.where("incident_id is not null").groupBy("incident_id").applyInPandasWithState(
-        track_duplicates, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    missing = stream.where("incident_id is null").select(
-        F.lit("quarantine").alias("kind"), F.lit(1).alias("sign"), "incident_id", *RAW_FIELDS,
-        F.lit("missing_incident_id").alias("quarantine_reason"),
-    )
-    return tracked.unionByName(missing)
+MONTH_SCHEMA = "supplier_id long, year int, month int, delta long"
 
 
-def classify(changes: DataFrame, headers: DataFrame) -> DataFrame:
-    """Apply the order-id rules to candidates and normalise the clean ones.
+def judge(reports: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """One row (+1) for each report, judged as if its id came only once.
 
-    Output: one signed row per change with ``kind`` clean or quarantine, the
-    cleaned columns for clean rows and the raw text plus reason for quarantine.
+    ``known_orders`` has one row per ``order_id``. Clean rows carry the cleaned columns;
+    all rows keep the raw text.
     """
-    known = headers.select(F.col("order_id").alias("_known")).distinct()
-    cand = changes.where(F.col("kind") == "candidate")
-    cand = cand.withColumn("_oid", to_integer("order_id"))
-    cand = cand.join(known, cand["_oid"] == known["_known"], "left")
+    known = known_orders.select(F.col("order_id").alias("_known"))
+    numbered = reports.withColumn("_order", to_integer("order_id"))
+    joined = numbered.join(known, F.col("_order") == F.col("_known"), "left")
     reason = F.coalesce(
-        integer_reason("order_id", "_oid", "order_id"),
-        F.when(F.col("_known").isNull(), F.lit("order_id_not_in_reference")),
+        F.when(F.col("incident_id").isNull(), "missing_incident_id"),
+        integer_reason("order_id", "_order", "order_id"),
+        F.when(F.col("_known").isNull(), "order_id_not_in_reference"),
     )
-    cand = cand.withColumn("quarantine_reason", reason)
-    clean = cand.where(F.col("quarantine_reason").isNull()).select(
-        F.lit("clean").alias("kind"),
-        "sign",
+    joined = joined.withColumn("quarantine_reason", reason)
+    clean = F.col("quarantine_reason").isNull()
+    return joined.select(
+        F.when(clean, "clean").otherwise("quarantine").alias("kind"),
+        F.lit(1).alias("sign"),
         "incident_id",
-        F.col("_oid").alias("clean_order_id"),
-        normalize_text("incident_type").alias("clean_incident_type"),
-        normalize_text("severity").alias("clean_severity"),
-        parse_date("incident_date").alias("clean_incident_date"),
-        F.trim(F.col("description")).alias("clean_description"),
+        F.when(clean, F.col("_order")).alias("clean_order_id"),
+        F.when(clean, normalize_text("incident_type")).alias("clean_incident_type"),
+        F.when(clean, normalize_text("severity")).alias("clean_severity"),
+        F.when(clean, parse_date("incident_date")).alias("clean_incident_date"),
+        F.when(clean, F.trim("description")).alias("clean_description"),
         *RAW_FIELDS,
-        F.lit(None).cast("string").alias("quarantine_reason"),
-    )
-    rejected = cand.where(F.col("quarantine_reason").isNotNull()).select(
-        F.lit("quarantine").alias("kind"), "sign", "incident_id", *RAW_FIELDS, "quarantine_reason"
+        "quarantine_reason",
     )
-    direct = changes.where(F.col("kind") == "quarantine").select(
-        "kind", "sign", "incident_id", *RAW_FIELDS, "quarantine_reason"
+
+
+def reject_repeated(changes: DataFrame, repeated: Column) -> DataFrame:
+    """Send the rows for which ``repeated`` is true to quarantine as duplicates."""
+    cleaned = [c for c in changes.columns if c.startswith("clean_")]
+    return changes.withColumns(
+        {
+            "kind": F.when(repeated, "quarantine").otherwise(F.col("kind")),
+            "quarantine_reason": F.when(repeated, "duplicate_incident_id").otherwise(F.col("quarantine_reason")),
+            **{c: F.when(~repeated, F.col(c)) for c in cleaned},
+        }
     )
-    return clean.unionByName(rejected, allowMissingColumns=True).unionByName(direct, allowMissingColumns=True)
 
 
-def monthly_deltas(classified: DataFrame, headers: DataFrame) -> DataFrame:
+def monthly_deltas(changes: DataFrame, headers: DataFrame, stages: Stages) -> DataFrame:
     """Signed incident counts per supplier, year and month of the incident date."""
-    h = headers.select(F.col("order_id").alias("clean_order_id"), "supplier_id")
-    clean = classified.where(F.col("kind") == "clean").join(h, "clean_order_id", "inner")
-    return clean.groupBy(
-        "supplier_id",
-        F.year("clean_incident_date").alias("year"),
-        F.month("clean_incident_date").alias("month"),
-    ).agg(F.sum("sign").alias("delta"))
-
-
-def start_incident_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    headers: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream from the parquet files under ``landing_dir``.
-
-    ``headers`` are the clean order headers (static; materialise them first).
-    Changes go to ``<output_dir>/changes`` and monthly deltas to
-    ``<output_dir>/monthly``, one partition per micro-batch.
+    month = [F.year("clean_incident_date").alias("year"), F.month("clean_incident_date").alias("month")]
+    clean = changes.where("kind = 'clean'").groupBy(F.col("clean_order_id").alias("order_id"), *month)
+    # Summed and stored first: the headers then meet a small table and need no shuffle.
+    per_order = stages.store(clean.agg(F.sum("sign").alias("delta")))
+    counted = headers.select("order_id", "supplier_id").join(per_order, "order_id")
+    return counted.groupBy("supplier_id", "year", "month").agg(F.sum("delta").alias("delta"))
+
+
+class IncidentRefresh:
+    """The stored tables of one stream of incident reports, below ``folder``.
+
+    ``headers`` are the clean order headers. They don't change while the stream runs.
     """
-    reader = spark.readStream.schema(INCIDENT_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing_dir)
-    stages = Stages(spark, "incident_batches")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = stages.store(classify(batch, headers).withColumn("batch_id", F.lit(batch_id)))
-        (
-            classified.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{output_dir}/changes")
-        )
-        (
-            monthly_deltas(classified, headers)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{output_dir}/monthly")
-        )
-        stages.drop(classified)
-
-    writer = signed_changes(stream).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def __init__(self, spark: SparkSession, folder: str, headers: DataFrame):
+        self.spark, self.headers, self.tables = spark, headers, BatchTables(spark, folder)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Clean one batch of raw reports and withdraw earlier rows that it repeats."""
+        stages = Stages(self.spark, "incident_batch")
+        reports = stages.store(batch.select("incident_id", *RAW_FIELDS))
+        wanted = stages.store(reports.select(to_integer("order_id").alias("order_id")).distinct())
+        known = stages.store(self.headers.select("order_id").join(wanted, "order_id", "left_semi").distinct())
+        arrived = stages.store(judge(reports, known))
+
+        counts = stages.store(arrived.where("incident_id is not null").groupBy("incident_id").agg(F.count("*").alias("reports")))
+        # New reports mostly have new, higher ids: older files are then skipped by their range.
+        lowest, highest = counts.agg(F.min("incident_id"), F.max("incident_id")).first()
+        in_range = F.col("incident_id").between(F.lit(lowest), F.lit(highest))
+        seen = self.tables.earlier(counts, "seen", batch_id).where(in_range)
+        before = seen.join(counts, "incident_id", "left_semi").groupBy("incident_id").agg(F.sum("reports").alias("before"))
+        total = counts.join(before, "incident_id", "left").select("incident_id", "reports", F.coalesce("before", F.lit(0)).alias("before"))
+        repeated = stages.store(total.where("reports + before > 1").select(F.col("incident_id").alias("_id"), "before"))
+
+        marked = arrived.join(repeated, F.col("incident_id") == F.col("_id"), "left")
+        marked = reject_repeated(marked, F.col("_id").isNotNull()).drop("_id", "before")
+        # An id that came once before has exactly one row in the earlier changes.
+        stored = self.tables.earlier(arrived, "changes", batch_id).where(in_range)
+        single = stages.store(stored.join(repeated.where("before = 1"), F.col("incident_id") == F.col("_id"), "left_semi"))
+        changes = marked.union(single.withColumn("sign", F.lit(-1))).union(reject_repeated(single, F.lit(True)))
+        changes = stages.store(changes)
+
+        self.tables.put(changes, "changes", batch_id)
+        self.tables.put(monthly_deltas(changes, self.headers, stages), "monthly", batch_id)
+        self.tables.put(counts, "seen", batch_id)
+        stages.drop_all()
+
+    def start(self, landing: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+        """Process the Parquet files below ``landing``; progress is kept in ``checkpoint``."""
+        reader = self.spark.readStream.schema(INCIDENT_SCHEMA)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        writer = reader.parquet(landing).writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def _changes(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder.rstrip('/')}/changes").where(F.col("kind") == kind)
 
 
 def _expand(df: DataFrame, count: str) -> DataFrame:
     return df.where(F.col(count) > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count)))).drop("_copy", count)
 
 
-def current_clean_incidents(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Clean incidents as of the last completed batch (sum of signed changes)."""
-    changes = spark.read.parquet(f"{output_dir}/changes").where(F.col("kind") == "clean")
-    cols = {
-        "incident_id": "incident_id",
-        "order_id": "clean_order_id",
-        "incident_type": "clean_incident_type",
-        "severity": "clean_severity",
-        "incident_date": "clean_incident_date",
-        "description": "clean_description",
-    }
-    summed = changes.groupBy(*[F.col(v).alias(k) for k, v in cols.items()]).agg(F.sum("sign").alias("_n"))
+def current_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean incidents as of the last completed batch."""
+    names = [F.col("incident_id"), *[F.col(f"clean_{c}").alias(c) for c in CLEAN_COLUMNS[1:]]]
+    summed = _changes(spark, folder, "clean").groupBy(*names).agg(F.sum("sign").alias("_n"))
     return _expand(summed, "_n").select(*CLEAN_COLUMNS)
 
 
-def current_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+def current_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined incidents (raw text and reason) as of the last completed batch."""
-    changes = spark.read.parquet(f"{output_dir}/changes").where(F.col("kind") == "quarantine")
-    summed = changes.groupBy("incident_id", *RAW_FIELDS, "quarantine_reason").agg(F.sum("sign").alias("_n"))
-    return _expand(summed, "_n").select(
-        F.col("incident_id").cast("string").alias("incident_id"), *RAW_FIELDS, "quarantine_reason"
-    )
+    summed = _changes(spark, folder, "quarantine").groupBy("incident_id", *RAW_FIELDS, "quarantine_reason").agg(F.sum("sign").alias("_n"))
+    return _expand(summed, "_n").select(F.col("incident_id").cast("string").alias("incident_id"), *RAW_FIELDS, "quarantine_reason")
 
 
-def current_monthly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+def current_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per supplier and incident month as of the last completed batch."""
-    deltas = spark.read.parquet(f"{output_dir}/monthly")
-    return (
-        deltas.groupBy("supplier_id", "year", "month")
-        .agg(F.sum("delta").cast("bigint").alias("incident_count"))
-        .where(F.col("incident_count") != 0)
-    )
+    deltas = spark.read.schema(MONTH_SCHEMA).parquet(f"{folder.rstrip('/')}/monthly")
+    counts = deltas.groupBy("supplier_id", "year", "month").agg(F.sum("delta").alias("incident_count"))
+    return counts.where("incident_count != 0")

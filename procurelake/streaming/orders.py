@@ -28,8 +28,8 @@ from procurelake.operators.rules import REASON, still_valid
 from procurelake.plans import cleaning
 from procurelake.sources.raw import ORDER_COLUMNS, ORDER_SCHEMA, with_row_id
 from procurelake.sources.staging import Stages
+from procurelake.streaming.batches import BATCH, BatchTables
 
-BATCH = "batch_id"
 COPY = "full_duplicated_line"
 #: Reasons of rows that never took part in the search for copies.
 UNREADABLE = ("missing_values", "invalid_order_id", "invalid_supplier_id")
@@ -74,7 +74,7 @@ class OrderRefresh:
     """
 
     def __init__(self, spark: SparkSession, folder: str, suppliers: DataFrame, incidents: DataFrame):
-        self.spark, self.folder = spark, folder.rstrip("/")
+        self.spark, self.tables = spark, BatchTables(spark, folder)
         self.stages = Stages(spark, "order_refresh")
         self.suppliers = self.stages.store(suppliers.select("supplier_id").distinct())
         # Which orders exist is known only later, so any readable number passes here.
@@ -86,17 +86,6 @@ class OrderRefresh:
         number = cleaning.to_integer("order_id", incidents.schema["order_id"].dataType)
         return incidents.select(number.alias("order_id")).where("order_id is not null")
 
-    def _put(self, df: DataFrame, name: str, batch_id: int) -> None:
-        writer = df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(BATCH)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/{name}")
-
-    def _earlier(self, like: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """What batches before this one stored; a repeated batch doesn't see itself."""
-        if batch_id == 0:
-            return like.limit(0)
-        schema = like.withColumn(BATCH, F.lit(0).cast("long")).schema
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").where(F.col(BATCH) < batch_id).drop(BATCH)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Check one batch of raw orders and bring all tables up to date."""
         now = dt.datetime.now(dt.timezone.utc)
@@ -105,17 +94,17 @@ class OrderRefresh:
         checked = cleaning.check_orders(raw, self.suppliers, stage=stages.store)
         checked = stages.store(checked.withColumn("fingerprint", fingerprint(ORDER_KEYS)))
         prints = checked.where(~F.coalesce(F.col(REASON).isin(*UNREADABLE), F.lit(False))).select("fingerprint").distinct()
-        checked = stages.store(_reject_copies(checked, self._earlier(prints, "order_prints", batch_id), stages))
+        checked = stages.store(_reject_copies(checked, self.tables.earlier(prints, "order_prints", batch_id), stages))
         headers = stages.store(cleaning.order_headers(checked))
 
         lines = cleaning.check_items(checked).withColumn("fingerprint", fingerprint(cleaning.ITEM_COLUMNS))
         lines = stages.store(lines)
         line_prints = lines.where(still_valid()).select("fingerprint")
-        lines = stages.store(_reject_copies(lines, self._earlier(line_prints, "item_prints", batch_id), stages))
+        lines = stages.store(_reject_copies(lines, self.tables.earlier(line_prints, "item_prints", batch_id), stages))
         items = stages.store(cleaning.clean_items(lines))
 
-        all_headers = self._earlier(headers, "silver_orders", batch_id).unionByName(headers)
-        all_items = self._earlier(items, "silver_items", batch_id).unionByName(items)
+        all_headers = self.tables.earlier(headers, "silver_orders", batch_id).unionByName(headers)
+        all_items = self.tables.earlier(items, "silver_items", batch_id).unionByName(items)
         versions = all_headers.join(stages.store(headers.select("order_id").distinct()), "order_id", "left_semi")
         months = stages.store(versions.select("supplier_id", month_start("order_date").alias("month_date")).distinct())
         kpis = monthly_kpis(all_headers, all_items, self.incidents, months, stages)
@@ -130,7 +119,7 @@ class OrderRefresh:
             "gold_supplier_monthly": kpis,
         }
         for name, table in tables.items():
-            self._put(table, name, batch_id)
+            self.tables.put(table, name, batch_id)
         stages.drop_all()
 
     def start(self, landing: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
