@@ -34,9 +34,11 @@ URL_RULES = (
     url_filter.UrlRule("net", "/fr/", "block"),
 )
 
-#: Sites known for spam, gambling, adult content and tracking.
-BLOCKED_SITES = ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-BLOCKED_ZONES = ("example.com", "example.net", "example.org")
+#: Name parts of sites for advertising, adult content, gambling, medicine sales and spam.
+SITE_MARKS = (
+    "ads", "adult", "bet", "bets", "betting", "casino", "gambling", "jackpot", "lottery", "payday",
+    "pharmacy", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx",
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,10 +65,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL may be crawled: prefix rules, then the site list."""
+    """Whether each page's URL may be crawled: prefix rules, then the list of sites with a marked name."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
-    blocked = spark.createDataFrame([(f"{s}.{z}",) for s in BLOCKED_SITES for z in BLOCKED_ZONES], "key string")
-    judged = url_filter.judge_urls(pages, URL_RULES, blocked, Stages(spark, "urls"))
+    stages = Stages(spark, "urls")
+    blocked = stages.store(url_filter.marked_sites(pages, SITE_MARKS))
+    judged = url_filter.judge_urls(pages, URL_RULES, blocked, stages)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

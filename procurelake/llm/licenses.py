@@ -3,7 +3,7 @@
 A sparse logistic regression over single words and word pairs tells licence families and
 ordinary text apart. It is trained on short notices, on random parts of them, and on
 paragraphs of the corpus. A notice that no family explains well enough is ``unknown``;
-where that begins is set on parts held back from training. Each prediction is confirmed or
+where that begins is set on parts held back from training and on notices of other licences. Each prediction is confirmed or
 refuted by the word pairs that the paragraph shares with the family's own notices. A notice
 may be part of a longer paragraph, so its share found there counts as well.
 """
@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from procurelake.llm.decontamination import index_words
 from procurelake.llm.expressions import bit_positions, has_bit, let
 
-#: Customary short notices by licence family.
+#: Customary notices by licence family, and the paragraphs of the short licences.
 NOTICES = {
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "See the License for the specific language governing permissions and limitations under the License.",
     ),
     "BSD": (
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     ),
     "CC BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
@@ -36,15 +41,35 @@ NOTICES = {
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+        "You should have received a copy of the GNU General Public License along with this program.",
     ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction",
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+        "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Released under the Mozilla Public License, version 2.0.",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Released under the Mozilla Public License, version 2.0."),
     "reserved": ("All rights reserved.", "Copyright. All rights reserved. No part of this publication may be reproduced without permission."),
 }
+#: Notices of further licences. They only set where "unknown" begins and are never trained on.
+OTHER_NOTICES = (
+    "Licensed under the Eclipse Public License, version 2.0.",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the Artistic License 2.0.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "This font software is licensed under the SIL Open Font License, Version 1.1.",
+    "This is free and unencumbered software released into the public domain.",
+)
 FAMILIES = (*NOTICES, "none")
 PAIR_BITS = 1 << 20
 #: A part of a notice counts from so many word pairs on; shorter notices must be whole.
@@ -81,8 +106,12 @@ def _grams(ws: list[str]) -> set[str]:
 
 
 def fit(spark: SparkSession, docs: DataFrame, background: int = 2000, parts: int = 120, steps: int = 300) -> LicenseModel:
-    """Train on the notices and on ``background`` documents' first longer paragraphs."""
+    """Train on the notices and on plain paragraphs of the corpus.
+
+    These are the second and third line of ``background`` documents, with up to 60 words each.
+    """
     rows = [(family, text) for family, texts in NOTICES.items() for text in texts]
+    rows += [("other", text) for text in OTHER_NOTICES]
     known = spark.createDataFrame(rows, "family string, text string").select("family", index_words(F.col("text")).alias("w")).collect()
     by_family = {f: [r.w for r in known if r.family == f] for f in NOTICES}
     sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background).select(F.split("text", "\n").alias("p"))
@@ -115,10 +144,16 @@ def fit(spark: SparkSession, docs: DataFrame, background: int = 2000, parts: int
         bias -= 0.3 * error.sum(axis=0)
         weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.0006, 0)
     right = (chances(x[held]) * y[held]).sum(axis=1)[y[held, -1] == 0]
-    least = float(np.quantile(right, 0.05))
+    other = np.zeros((len(OTHER_NOTICES), len(vocabulary)), dtype=np.float32)
+    for i, r in enumerate(r for r in known if r.family == "other"):
+        other[i, [index[g] for g in _grams(r.w) if g in index]] = 1
+    foreign = chances(other)[:, :-1].max(axis=1)
+    # The limit that tells best between parts of known notices and notices of other licences.
+    limits = np.sort(np.append(right, foreign + 1e-6))
+    least = float(max(limits, key=lambda t: (right >= t).mean() + (foreign < t).mean()))
     table = {g: weights[i].tolist() for g, i in index.items() if weights[i].any()}
     pairs = {f: [sorted({" ".join(p) for p in zip(w, w[1:])}) for w in ws] for f, ws in by_family.items()}
-    return LicenseModel(table, bias.tolist(), min(least, 0.9), pairs)
+    return LicenseModel(table, bias.tolist(), least, pairs)
 
 
 def find_notices(spark: SparkSession, docs: DataFrame, model: LicenseModel, confirm: float = 0.5) -> DataFrame:
@@ -126,8 +161,9 @@ def find_notices(spark: SparkSession, docs: DataFrame, model: LicenseModel, conf
 
     Paragraphs are lines, counted from 0. ``overlap`` is the share of the paragraph's word
     pairs that the family's notices contain, or the share of one notice that the paragraph
-    contains if that is larger. NULL and empty texts have no notices; repeated
-    rows are reported each.
+    contains if that is larger. Notices of family ``unknown`` are never confirmed. NULL and
+    empty texts have no notices; repeated rows are reported each. Long texts cost no more
+    memory than their longest line.
     """
     pairs = sorted({p for notices in model.notices.values() for ps in notices for p in ps})
     bits = bit_positions(spark.createDataFrame([(p,) for p in pairs], "t string").select(F.pmod(F.xxhash64("t"), F.lit(PAIR_BITS)).alias("p")), PAIR_BITS)
@@ -157,4 +193,4 @@ def find_notices(spark: SparkSession, docs: DataFrame, model: LicenseModel, conf
     scored = scored.select("doc_id", "paragraph", best.alias("best"), (1 / total).alias("probability"), F.get("shares", best - 1).alias("overlap"))
     family = F.when(F.col("probability") < model.least, "unknown").otherwise(F.get(F.array(*map(F.lit, FAMILIES)), F.col("best") - 1))
     found = scored.where(F.col("best") < len(FAMILIES))
-    return found.select("doc_id", "paragraph", family.alias("family"), "probability", "overlap", (F.col("overlap") >= confirm).alias("confirmed"))
+    return found.select("doc_id", "paragraph", family.alias("family"), "probability", "overlap", ((F.col("overlap") >= confirm) & (F.col("probability") >= model.least)).alias("confirmed"))

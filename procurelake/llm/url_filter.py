@@ -47,6 +47,22 @@ def domains(host: Column) -> Column:
     return F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
 
 
+def marked_sites(pages: DataFrame, marks: tuple[str, ...], url: str = "url") -> DataFrame:
+    """The sites among the pages' hosts whose own name has one of ``marks`` as a part.
+
+    One column, ``key``: ``www.casino-win.example`` gives ``casino-win.example`` for the mark
+    ``casino``. Parts of a name are separated by hyphens. Each site is listed once.
+    """
+    hosts = with_host_and_path(pages.select(F.col(f"`{url}`").alias("url"))).select("host").distinct()
+    name = lambda site: F.split(F.substring_index(site, ".", 1), "-")
+    marked = F.filter(domains(F.col("host")), lambda site: F.arrays_overlap(name(site), F.array(*map(F.lit, marks))))
+    return hosts.select(F.explode(marked).alias("key")).distinct()
+
+
+class ListTooLong(ValueError):
+    """The listed keys need more bits than an expression may carry."""
+
+
 @dataclass(frozen=True)
 class Level:
     bits: int
@@ -63,7 +79,7 @@ class FilterCascade:
     Both tables have one column, ``key``; repeated and NULL keys don't matter.
     ``listed`` keys outside ``universe`` are left out. All levels together may
     take ``max_bytes``, about a byte and a half for each listed key plus some for
-    the first false positives; a longer list raises ValueError, as the bits
+    the first false positives; a longer list raises ListTooLong, as the bits
     travel in every task's expression.
     """
 
@@ -83,7 +99,7 @@ class FilterCascade:
             bits = 64 * math.ceil((n * hashes / math.log(2) + 1) / 64)
             used += bits // 8
             if used > max_bytes:
-                raise ValueError(f"the list needs more than {max_bytes} bytes of filter")
+                raise ListTooLong(f"the list needs more than {max_bytes} bytes of filter")
             salt = len(self.levels)
             position = F.explode(F.array(*Level(bits, hashes).positions(F.col("key"), salt)))
             array = bit_positions(inside.select(position.alias("p")), bits)
@@ -103,18 +119,29 @@ class FilterCascade:
         return F.coalesce(answer, F.lit(False))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], blocked: DataFrame, stages: Stages, url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: tuple[UrlRule, ...], blocked: DataFrame, stages: Stages, url: str = "url", max_bytes: int = 8 << 20
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
     The longest fitting rule decides. Where none fits, a page is blocked if its
-    host or a domain above it is in ``blocked`` (column ``key``).
+    host or a domain above it is in ``blocked`` (column ``key``). A list that needs more
+    than ``max_bytes`` of filter is joined to the hosts instead, with the same result.
+    NULL URLs have an empty host and are allowed; repeated rows are judged each.
     """
-    located = with_host_and_path(pages.drop("host", "path", "rule", "verdict"), url)
-    keys = located.select("host").distinct().select(F.explode(domains(F.col("host"))).alias("key"))
-    cascade = FilterCascade(blocked, keys, stages)
+    located = with_host_and_path(pages.drop("host", "path", "rule", "verdict", "_listed"), url)
+    keys = located.select("host").distinct().select("host", F.explode(domains(F.col("host"))).alias("key"))
+    try:
+        cascade = FilterCascade(blocked, keys, stages, max_bytes)
+        located = located.withColumn("_listed", F.exists(domains(F.col("host")), cascade.contains))
+    except ListTooLong:
+        # Stored first: the pages of a hot host are then split when they are joined.
+        hosts = stages.store(keys.join(blocked.select("key"), "key", "left_semi").select(F.col("host").alias("_host")).distinct())
+        joined = located.join(hosts, F.col("host") == F.col("_host"), "left")
+        located = joined.withColumn("_listed", F.col("_host").isNotNull()).drop("_host")
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
         rule = F.when(r.fits(), r.host + r.path).otherwise(rule)
         verdict = F.when(r.fits(), r.verdict).otherwise(verdict)
-    listed = F.exists(domains(F.col("host")), cascade.contains)
-    return located.withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.when(listed, "block").otherwise("allow"))})
+    verdict = F.coalesce(verdict, F.when(F.col("_listed"), "block").otherwise("allow"))
+    return located.withColumns({"rule": rule, "verdict": verdict}).drop("_listed")

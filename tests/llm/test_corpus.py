@@ -86,6 +86,20 @@ def test_url_rules_and_exact_list_membership(spark, stages):
     assert judged[-3].host == "www.a.com" and judged[-3].rule == "a.com/en/"
 
 
+def test_sites_with_a_marked_name_are_blocked_by_filter_and_by_join(spark, stages):
+    hosts = ["www.big-casino.org", "big-casino.org", "casinos.org", "a.pills.shop.net", "shop.net", "casino"]
+    rows = [(i, f"http://{h}/", "kept") for i, h in enumerate([*hosts, *hosts])] + [(-1, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, key string")
+    blocked = url_filter.marked_sites(pages, ("casino", "pills"))
+    assert sorted(r.key for r in blocked.collect()) == ["big-casino.org", "casino", "pills.shop.net"]
+    expected = ["block", "block", "allow", "block", "allow", "block"]
+    for max_bytes in (1 << 20, 0):
+        judged = url_filter.judge_urls(pages, (), blocked, stages, max_bytes=max_bytes)
+        assert judged.columns == ["page_id", "url", "key", "host", "path", "rule", "verdict"]
+        assert [r.verdict for r in judged.orderBy("page_id").collect()] == ["allow", *expected, *expected]
+    assert url_filter.judge_urls(pages.limit(0), (), blocked.limit(0), stages).count() == 0
+
+
 def test_near_duplicates_match_all_pairs(spark, stages):
     base = [prose(i, 80).split() for i in range(12)]
     rows = [(100, None), (101, ""), (102, "one two"), (103, "One  two")]
@@ -242,6 +256,18 @@ def test_license_notices_within_longer_paragraphs(spark):
     assert {(r.doc_id, r.family) for r in found} == {(1, "MIT"), (2, "BSD"), (3, "MIT")}
 
 
+def test_notices_of_other_licences_are_unknown(spark):
+    texts = [
+        "Released under the zlib License.",
+        "This project is licensed under the Microsoft Reciprocal License.",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = {r.doc_id: (r.family, r.confirmed) for r in licenses.find_notices(spark, docs, licenses.fit(spark, docs)).collect()}
+    assert found == {0: ("unknown", False), 1: ("unknown", False), 2: ("MIT", True), 3: ("Apache", True)}
+
+
 def test_repeated_text_is_removed_to_the_byte(spark, stages):
     shared = prose(5, 40)
     rows = [(1, prose(1, 50) + shared), (2, "é" + shared + prose(2, 30) + shared), (3, None), (4, "short"), (5, "short"), (6, "ab" * 120)]
