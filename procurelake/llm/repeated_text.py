@@ -258,12 +258,29 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, stages: Stages) -> DataFrame:
+def _later_strings(around: DataFrame, stages: Stages) -> DataFrame:
+    """Strings of LENGTH bytes in the surroundings that start earlier too, found by their own hash."""
+    offsets = F.sequence(F.lit(0), F.octet_length("text") - LENGTH)
+    each = around.where(F.octet_length("text") >= LENGTH).select("doc", "start", "text", F.explode(offsets).alias("i"))
+    string = F.substring("text", F.col("i") + 1, F.lit(LENGTH))
+    hashes = [F.xxhash64(F.lit(seed), string).alias(name) for seed, name in enumerate("ab")]
+    strings = stages.store(each.select("doc", (F.col("start") + F.col("i")).alias("start"), *hashes))
+    place = F.struct("doc", "start")
+    copies = strings.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = strings.join(stages.store(copies), ["a", "b"]).where(place != F.col("first"))
+    return later.select("doc", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
+def remove_repeats(docs: DataFrame, stages: Stages, most: int = 20_000) -> DataFrame:
     """Per document: ``doc_id, kept`` (the remaining bytes), ``n_bytes, n_removed, n_spans``.
 
     A byte goes if a string of LENGTH bytes around it also starts earlier: in a document
     with a smaller id, or before it in the same one. Ids are whole numbers; each names one
     document. NULL texts are empty.
+
+    The different surroundings of one anchor are compared in one suffix array. An anchor
+    with more than ``most`` of them, such as one in a line that a large part of the corpus
+    has, is spread over all tasks by the strings around it, with the same result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = docs.where("doc_id is not null").mapInArrow(_find_anchors, "run long, around long, doc long, place long")
@@ -271,9 +288,18 @@ def remove_repeats(docs: DataFrame, stages: Stages) -> DataFrame:
     found = stages.store(found.mapInArrow(_compare_anchors, "run long, doc long, place long, whole boolean"))
     at, before, after = F.expr("place >> 16"), F.expr("(place >> 8) & 255"), F.expr("place & 255")
     whole = found.where("whole").select("doc", (at - before).alias("start"), (at + after).alias("stop"))
-    edges = found.where("not whole").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("run", "place")).alias("found"))
-    around = docs.join(edges, "doc_id").select("doc_id", "text", "found").mapInArrow(_surroundings, "run long, doc long, start long, text binary")
-    around = around.repartition("run").sortWithinPartitions("run")
+    edges = found.where("not whole").select("run", "doc", "place")
+
+    def surroundings(edges: DataFrame) -> DataFrame:
+        places = edges.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("run", "place")).alias("found"))
+        near = docs.join(places, "doc_id").select("doc_id", "text", "found")
+        return near.mapInArrow(_surroundings, "run long, doc long, start long, text binary")
+
+    hot = stages.store(edges.groupBy("run").count().where(F.col("count") > most).select("run"))
+    if not hot.isEmpty():
+        whole = whole.union(_later_strings(surroundings(edges.join(hot, "run", "left_semi")), stages))
+        edges = edges.join(hot, "run", "left_anti")
+    around = surroundings(edges).repartition("run").sortWithinPartitions("run")
     parts = around.mapInArrow(_compare_text, "doc long, start long, stop long")
     spans = whole.where(f"stop - start >= {LENGTH}").union(parts).groupBy(F.col("doc").alias("doc_id"))
     spans = stages.store(spans.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))

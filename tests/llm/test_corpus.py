@@ -271,6 +271,7 @@ def test_notices_of_other_licences_are_unknown(spark):
 def test_repeated_text_is_removed_to_the_byte(spark, stages):
     shared = prose(5, 40)
     rows = [(1, prose(1, 50) + shared), (2, "é" + shared + prose(2, 30) + shared), (3, None), (4, "short"), (5, "short"), (6, "ab" * 120)]
+    rows += [(i, prose(i, 6) + shared[: 90 + 7 * i] + prose(i + 50, 6)) for i in range(7, 15)]
     seen, expected = set(), {}
     for i, t in rows:
         raw = (t or "").encode()
@@ -280,8 +281,10 @@ def test_repeated_text_is_removed_to_the_byte(spark, stages):
                 gone[k : k + 100] = b"\1" * 100
             seen.add(raw[k : k + 100])
         expected[i] = bytes(c for c, g in zip(raw, gone) if not g)
-    found = repeated_text.remove_repeats(spark.createDataFrame(rows, SCHEMA), stages)
-    assert {r.doc_id: bytes(r.kept) for r in found.collect()} == expected
+    # Also with anchors that count as hot from two or three surroundings on.
+    for most in (20_000, 2, 1):
+        found = repeated_text.remove_repeats(spark.createDataFrame(rows, SCHEMA), stages, most)
+        assert {r.doc_id: bytes(r.kept) for r in found.collect()} == expected
 
 
 def test_empty_tables(spark, stages):
