@@ -148,8 +148,14 @@ def repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[n
     order = suffix_array(data, LENGTH, np.flatnonzero(np.repeat(sizes, sizes) - within >= LENGTH))
     order = order[sizes[owner[order]] - within[order] >= LENGTH]
     rows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
-    alike = np.concatenate([[False]] + [(rows[order[i + 1 : i + 1 + 65536]] == rows[order[i : i + 65536][: len(order) - i - 1]]).all(axis=1) for i in range(0, len(order) - 1, 65536)])
-    group = np.cumsum(~alike[: len(order)])
+    alike = np.zeros(len(order), dtype=bool)
+    # Neighbours are compared as a whole only where their last eight bytes agree.
+    ends = np.lib.stride_tricks.sliding_window_view(data, 8)[order + LENGTH - 8].view(np.uint64).ravel()
+    close = np.flatnonzero(ends[1:] == ends[:-1]) + 1
+    for i in range(0, len(close), 16384):
+        at = close[i : i + 16384]
+        alike[at] = (rows[order[at]] == rows[order[at - 1]]).all(axis=1)
+    group = np.cumsum(~alike)
     doc, place = docs[owner[order]], starts[owner[order]] + within[order]
     order = np.lexsort((place, doc, group))
     doc, place, group = doc[order], place[order], group[order]
