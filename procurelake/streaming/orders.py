@@ -24,43 +24,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from procurelake.functions.dates import month_start
 from procurelake.operators import marts
-from procurelake.operators.rules import REASON, still_valid
+from procurelake.operators.grouping import null_safe_join
+from procurelake.operators.rules import start_rules, still_valid
 from procurelake.plans import cleaning
-from procurelake.sources.raw import ORDER_COLUMNS, ORDER_SCHEMA, with_row_id
+from procurelake.sources.raw import ORDER_COLUMNS, ORDER_SCHEMA, ROW_ID, with_row_id
 from procurelake.sources.staging import Stages
 from procurelake.streaming.batches import BATCH, BatchTables
 
-COPY = "full_duplicated_line"
-#: Reasons of rows that never took part in the search for copies.
-UNREADABLE = ("missing_values", "invalid_order_id", "invalid_supplier_id")
-ORDER_KEYS = ["_order_id", "_supplier_id", *[f"_{c}" for c in cleaning.ORDER_DATES], "items"]
+#: Stored beside the rounded quantity, as copies of a line agree in what was delivered.
+RAW_QUANTITY = "raw_quantity"
 
 
 def fingerprint(columns: list[str]) -> Column:
-    """A digest that is equal for rows equal in ``columns``, NULLs included."""
-    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    """A hash that is equal for rows equal in ``columns``, NULLs included."""
+    return F.xxhash64(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
-def _reject_copies(rows: DataFrame, earlier: DataFrame, stages: Stages) -> DataFrame:
-    """Tag rows whose ``fingerprint`` an earlier batch already stored."""
-    known = stages.store(earlier.select(F.col("fingerprint").alias("_seen")).distinct())
-    joined = rows.join(known, F.col("fingerprint") == F.col("_seen"), "left")
-    unreadable = F.coalesce(F.col(REASON).isin(*UNREADABLE), F.lit(False))
-    reason = F.when(F.col("_seen").isNotNull() & ~unreadable, F.lit(COPY)).otherwise(F.col(REASON))
-    return joined.withColumn(REASON, reason).drop("_seen")
-
-
-def monthly_kpis(headers: DataFrame, items: DataFrame, incidents: DataFrame, months: DataFrame, stages: Stages) -> DataFrame:
+def monthly_kpis(headers: DataFrame, items: DataFrame, incident_counts: DataFrame, months: DataFrame, stages: Stages) -> DataFrame:
     """The KPIs of the supplier-months in ``months`` (``supplier_id, month_date``)."""
     month = month_start("order_date")
     touched = months.select(F.col("supplier_id").alias("_s"), F.col("month_date").alias("_m"))
     inside = headers.join(touched, (F.col("supplier_id") == F.col("_s")) & month.eqNullSafe(F.col("_m")), "left_semi")
     inside = stages.store(inside)
-    orders = stages.store(inside.select("order_id").distinct())
+    orders = inside.select("order_id")
     # Lines and incidents count once for each version of their order, wherever it lies.
-    versions = stages.store(headers.join(orders, "order_id", "left_semi"))
-    lines = marts.order_line_totals(marts.fact_order_items(items.join(orders, "order_id", "left_semi"), versions))
-    counts = marts.order_incident_counts(marts.fact_incidents(incidents.join(orders, "order_id", "left_semi"), versions))
+    versions = headers.join(orders, "order_id", "left_semi").groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"))
+    versions = stages.store(versions)
+    lines = items.join(versions, "order_id").groupBy("order_id", "product_category").agg(
+        F.sum(F.col("quantity") * F.col("unit_price") * F.col("_versions")).alias("order_value"),
+        F.sum(F.col("quantity") * F.col("_versions")).alias("total_quantity"),
+        F.count("item_id").alias("total_items"),
+    )
+    counted = [F.col(c) * F.col("_versions") for c in incident_counts.columns if c != "order_id"]
+    names = [c for c in incident_counts.columns if c != "order_id"]
+    counts = incident_counts.join(versions, "order_id").select("order_id", *[c.alias(n) for c, n in zip(counted, names)])
     summary = marts.order_summary(inside, lines, counts)
     kpis = marts.supplier_kpis(summary, [F.col("supplier_id"), month.alias("month_date")])
     dated = kpis.withColumns({"year": F.year("month_date"), "month": F.month("month_date")})
@@ -78,48 +75,48 @@ class OrderRefresh:
         self.stages = Stages(spark, "order_refresh")
         self.suppliers = self.stages.store(suppliers.select("supplier_id").distinct())
         # Which orders exist is known only later, so any readable number passes here.
-        checked = cleaning.check_incidents(incidents, self._numbers(incidents), self.stages.store)
-        self.incidents = self.stages.store(cleaning.clean_incident_rows(checked))
-
-    @staticmethod
-    def _numbers(incidents: DataFrame) -> DataFrame:
-        number = cleaning.to_integer("order_id", incidents.schema["order_id"].dataType)
-        return incidents.select(number.alias("order_id")).where("order_id is not null")
+        clean = cleaning.clean_incident_rows(cleaning.check_incidents(incidents, None, self.stages.store))
+        self.incident_counts = self.stages.store(marts.order_incident_counts(clean))
+
+    def _arrived_orders(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """Row ids of readable orders that an earlier batch already brought."""
+        readable = parsed.where(still_valid()).select("_order_id", "fingerprint", ROW_ID)
+        known = self.tables.earlier(readable.drop(ROW_ID), "order_prints", batch_id)
+        return readable.join(known, ["_order_id", "fingerprint"], "left_semi").select(ROW_ID)
+
+    def _arrived_lines(self, checked: DataFrame, stored: DataFrame, stages: Stages) -> DataFrame:
+        """Row id and index of lines that are already in ``stored``; only a repeated order has any."""
+        lines = cleaning.order_lines(checked)
+        orders = cleaning.order_headers(checked).select("order_id")
+        repeated = stages.store(stored.select("order_id").distinct().join(orders, "order_id", "left_semi"))
+        before = stored.join(repeated, "order_id", "left_semi").drop("quantity").withColumnRenamed(RAW_QUANTITY, "quantity")
+        again = lines.join(repeated, "order_id", "left_semi")
+        return null_safe_join(again, before.select(*cleaning.ITEM_COLUMNS), cleaning.ITEM_COLUMNS, "left_semi").select(ROW_ID, "item_index")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Check one batch of raw orders and bring all tables up to date."""
         now = dt.datetime.now(dt.timezone.utc)
-        stages = Stages(self.spark, "order_batch")
-        raw = with_row_id(stages.store(batch.select(*ORDER_COLUMNS)))
-        checked = cleaning.check_orders(raw, self.suppliers, stage=stages.store)
-        checked = stages.store(checked.withColumn("fingerprint", fingerprint(ORDER_KEYS)))
-        prints = checked.where(~F.coalesce(F.col(REASON).isin(*UNREADABLE), F.lit(False))).select("fingerprint").distinct()
-        checked = stages.store(_reject_copies(checked, self.tables.earlier(prints, "order_prints", batch_id), stages))
-        headers = stages.store(cleaning.order_headers(checked))
-
-        lines = cleaning.check_items(checked).withColumn("fingerprint", fingerprint(cleaning.ITEM_COLUMNS))
-        lines = stages.store(lines)
-        line_prints = lines.where(still_valid()).select("fingerprint")
-        lines = stages.store(_reject_copies(lines, self.tables.earlier(line_prints, "item_prints", batch_id), stages))
-        items = stages.store(cleaning.clean_items(lines))
-
-        all_headers = self.tables.earlier(headers, "silver_orders", batch_id).unionByName(headers)
-        all_items = self.tables.earlier(items, "silver_items", batch_id).unionByName(items)
-        versions = all_headers.join(stages.store(headers.select("order_id").distinct()), "order_id", "left_semi")
+        stages, put = Stages(self.spark, "order_batch"), self.tables.put
+        parsed = cleaning.parse_orders(with_row_id(batch.select(*ORDER_COLUMNS)))
+        parsed = stages.store(parsed.withColumn("fingerprint", fingerprint(cleaning.ORDER_KEYS)))
+        arrived = stages.store(self._arrived_orders(parsed, batch_id))
+        put(parsed.where(still_valid()).select("_order_id", "fingerprint"), "order_prints", batch_id)
+        checked = cleaning.check_parsed_orders(parsed.drop("fingerprint"), self.suppliers, stage=stages.store, arrived=arrived)
+        checked = stages.store(checked)
+        put(cleaning.order_quarantine(checked, now), "quarantine_silver_orders", batch_id)
+        put(cleaning.order_headers(checked), "silver_orders", batch_id)
+
+        raw_quantity = F.col("quantity").alias(RAW_QUANTITY)
+        stored = self.tables.earlier(cleaning.clean_items(start_rules(cleaning.order_lines(checked)), raw_quantity), "silver_items", batch_id)
+        lines = cleaning.check_items(checked, stages.store, stages.store(self._arrived_lines(checked, stored, stages)))
+        put(cleaning.item_quarantine(lines, now), "quarantine_silver_items", batch_id)
+        put(cleaning.clean_items(lines, raw_quantity), "silver_items", batch_id)
+
+        headers, items = (self.tables.until(name, batch_id) for name in ("silver_orders", "silver_items"))
+        new = cleaning.order_headers(checked).select("order_id")
+        versions = headers.join(new, "order_id", "left_semi")
         months = stages.store(versions.select("supplier_id", month_start("order_date").alias("month_date")).distinct())
-        kpis = monthly_kpis(all_headers, all_items, self.incidents, months, stages)
-
-        tables = {
-            "order_prints": prints,
-            "item_prints": line_prints,
-            "silver_orders": headers,
-            "silver_items": items,
-            "quarantine_silver_orders": cleaning.order_quarantine(checked, now),
-            "quarantine_silver_items": cleaning.item_quarantine(lines, now),
-            "gold_supplier_monthly": kpis,
-        }
-        for name, table in tables.items():
-            self.tables.put(table, name, batch_id)
+        put(monthly_kpis(headers, items, self.incident_counts, months, stages), "gold_supplier_monthly", batch_id)
         stages.drop_all()
 
     def start(self, landing: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -133,7 +130,7 @@ class OrderRefresh:
 
 def current_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows that the stream's batches have added to a clean table or quarantine."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}").drop(BATCH)
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}").drop(BATCH, RAW_QUANTITY)
 
 
 def current_supplier_months(spark: SparkSession, folder: str) -> DataFrame:
