@@ -37,29 +37,30 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | None =
     return reader.json(path)
 
 
-def _as_json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Wrap the records of one partition in '[' ... ']' with one record per line.
-    first = True
+def _as_json_arrays(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    # One text per array: '[' ... ']' with one record per line, closed once it has ``size`` characters.
+    lines, length = [], 0
     for pdf in batches:
-        if pdf.empty:
-            continue
-        lines = pdf["_json"].astype(str).tolist()
-        out = [("[" if (first and i == 0) else ",") + line for i, line in enumerate(lines)]
-        first = False
-        yield pd.DataFrame({"value": out})
-    if not first:
-        yield pd.DataFrame({"value": ["]"]})
+        for line in pdf["_json"]:
+            lines.append(line)
+            length += len(line)
+            if length >= size:
+                yield pd.DataFrame({"value": ["[" + "\n,".join(lines) + "\n]"]})
+                lines, length = [], 0
+    if lines:
+        yield pd.DataFrame({"value": ["[" + "\n,".join(lines) + "\n]"]})
 
 
-def write_json_array(df: DataFrame, path: str) -> None:
+def write_json_array(df: DataFrame, path: str, size: int = 32_000_000) -> None:
     """Write ``df`` as JSON arrays: one array per output file, one record per line.
 
     NULL fields are left out of the records, which a reader with the declared
-    schema turns back into NULL; empty arrays and empty text are kept.
+    schema turns back into NULL; empty arrays and empty text are kept. A file ends
+    after about ``size`` characters, as a reader parses each file in one task.
     """
     records = df.select(F.to_json(F.struct(*df.columns)).alias("_json"))
-    lines = records.mapInPandas(_as_json_arrays, "value string")
-    lines.write.mode("overwrite").text(path)
+    arrays = records.mapInPandas(lambda batches: _as_json_arrays(batches, size), "value string")
+    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

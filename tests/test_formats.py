@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from procurelake.functions.phones import dialling_rules, normalize_phone
 from procurelake.plans import jobs
+from procurelake.sources import files
 from procurelake.sources.raw import INCIDENT_SCHEMA, read_input
 
 
@@ -18,6 +20,16 @@ def test_incidents_survive_csv(spark, data_root):
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
+def test_a_large_json_feed_is_cut_into_whole_arrays(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "if(id % 7 = 0, null, repeat('é', 20)) as text", "array() as none")
+    rows = rows.withColumn("none", F.col("none").cast("array<int>"))
+    files.write_json_array(rows, str(tmp_path / "feed"), size=1000)
+    written = [json.loads(f.read_text()) for f in (tmp_path / "feed").glob("part-*")]
+    assert max(map(len, written)) < 50 and sum(map(len, written)) == 100
+    found = files.read_json_array(spark, str(tmp_path / "feed"), rows.schema)
+    assert sorted(found.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
 def test_international_phone_prefixes(spark):
     rows = [("0081-44-8015033", "JP"), ("+44 (0)20 7946 0958", "GB"), ("0049-30-1234567", "DE")]
     found = spark.createDataFrame(rows, "phone string, region string").select(normalize_phone(F.col("phone"), F.col("region")))
