@@ -23,11 +23,6 @@ class BatchTables:
         writer = df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(BATCH)
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/{name}")
 
-    def until(self, name: str, batch_id: int) -> DataFrame:
-        """What this batch, which has been stored, and those before it hold."""
-        stored = self.spark.read.parquet(f"{self.folder}/{name}")
-        return stored.where(F.col(BATCH) <= batch_id).drop(BATCH)
-
     def earlier(self, like: DataFrame, name: str, batch_id: int) -> DataFrame:
         """What batches before this one stored, with the columns of ``like``."""
         if batch_id == 0:

@@ -53,11 +53,9 @@ def monthly_kpis(headers: DataFrame, items: DataFrame, incident_counts: DataFram
     lines = items.join(versions, "order_id").groupBy("order_id", "product_category").agg(
         F.sum(F.col("quantity") * F.col("unit_price") * F.col("_versions")).alias("order_value"),
         F.sum(F.col("quantity") * F.col("_versions")).alias("total_quantity"),
-        F.count("item_id").alias("total_items"),
     )
-    counted = [F.col(c) * F.col("_versions") for c in incident_counts.columns if c != "order_id"]
-    names = [c for c in incident_counts.columns if c != "order_id"]
-    counts = incident_counts.join(versions, "order_id").select("order_id", *[c.alias(n) for c, n in zip(counted, names)])
+    counted = [(F.col(c) * F.col("_versions")).alias(c) for c in incident_counts.columns if c != "order_id"]
+    counts = incident_counts.join(versions, "order_id").select("order_id", *counted)
     summary = marts.order_summary(inside, lines, counts)
     kpis = marts.supplier_kpis(summary, [F.col("supplier_id"), month.alias("month_date")])
     dated = kpis.withColumns({"year": F.year("month_date"), "month": F.month("month_date")})
@@ -107,14 +105,16 @@ class OrderRefresh:
         put(cleaning.order_headers(checked), "silver_orders", batch_id)
 
         raw_quantity = F.col("quantity").alias(RAW_QUANTITY)
-        stored = self.tables.earlier(cleaning.clean_items(start_rules(cleaning.order_lines(checked)), raw_quantity), "silver_items", batch_id)
+        like = cleaning.clean_items(start_rules(cleaning.order_lines(checked)), raw_quantity)
+        stored = self.tables.earlier(like, "silver_items", batch_id)
         lines = cleaning.check_items(checked, stages.store, stages.store(self._arrived_lines(checked, stored, stages)))
         put(cleaning.item_quarantine(lines, now), "quarantine_silver_items", batch_id)
         put(cleaning.clean_items(lines, raw_quantity), "silver_items", batch_id)
 
-        headers, items = (self.tables.until(name, batch_id) for name in ("silver_orders", "silver_items"))
-        new = cleaning.order_headers(checked).select("order_id")
-        versions = headers.join(new, "order_id", "left_semi")
+        new = cleaning.order_headers(checked)
+        headers = self.tables.earlier(new, "silver_orders", batch_id + 1)
+        items = self.tables.earlier(like, "silver_items", batch_id + 1)
+        versions = headers.join(new.select("order_id"), "order_id", "left_semi")
         months = stages.store(versions.select("supplier_id", month_start("order_date").alias("month_date")).distinct())
         put(monthly_kpis(headers, items, self.incident_counts, months, stages), "gold_supplier_monthly", batch_id)
         stages.drop_all()

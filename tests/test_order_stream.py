@@ -23,11 +23,12 @@ def test_copies_and_versions_in_a_later_batch(spark, tmp_path):
     suppliers = spark.createDataFrame([(7,)], "supplier_id long")
     incidents = spark.createDataFrame([(1, "x", "high", "2025-01-03", "1", None)], INCIDENT_SCHEMA)
     refresh = OrderRefresh(spark, str(tmp_path), suppliers, incidents)
-    for number, rows in enumerate([[order], [order, later]]):
+    unreadable = ("PO-1", *order[1:])
+    for number, rows in enumerate([[unreadable], [order], [order, later]]):
         refresh.write_batch(spark.createDataFrame(rows, ORDER_SCHEMA), number)
     assert current_table(spark, str(tmp_path), "silver_orders").count() == 2
     assert [r.quantity for r in current_table(spark, str(tmp_path), "silver_items").collect()] == [2]
-    assert current_table(spark, str(tmp_path), "quarantine_silver_orders").count() == 1
+    assert current_table(spark, str(tmp_path), "quarantine_silver_orders").count() == 2
     month = current_supplier_months(spark, str(tmp_path)).first()
     # Both versions of the order count, and the line and the incident once for each of them.
     assert (month.total_orders, month.total_quantity, month.total_spend, month.incident_count) == (1, 8, 80.0, 4)
