@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from procurelake.session import PARQUET_OPTIONS
+
 
 class TableStore:
     """Parquet tables under ``root``, optionally published by name in a database.
@@ -45,7 +47,7 @@ class TableStore:
         versions = self._versions(name)
         number = int(versions[0][0].split("-")[0]) + 1 if versions else 1
         path = f"{self.root}/{name}/{number:08d}-{uuid.uuid4().hex}"
-        df.write.parquet(path, partitionBy=partition_by)
+        df.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
         if self.database:
             self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
         return self.spark.read.parquet(path)
