@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelake.llm.hashing import Words, mix, word_tables
+from procurelake.llm.hashing import BLANKS, Words, mix, word_tables
 from procurelake.sources.staging import Stages
 
 #: Units: 0 is the end of a text, then groups of words with the same last letters, then
@@ -31,27 +32,35 @@ ENDINGS, OWN, CLASSES = 511, 512, 64
 UNITS = 1 + ENDINGS + OWN
 #: Words whose counts and classes every task holds, 32 bytes each.
 FREQUENT = 1 << 18
+#: Counts that a task collects before it passes them on; summing them up takes about 60 bytes each.
+HELD = 1_000_000
 END = -1
 
 
-def _endings(words: Words, ends: np.ndarray) -> np.ndarray:
-    """1 to ENDINGS, from the last three bytes of each word."""
+def _endings(words: Words, ends: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """1 to ENDINGS, from the last three bytes of each word, or of the chosen ones."""
+    starts, ends = words.starts[chosen], ends[chosen]
     last = np.zeros(len(ends), dtype=np.int64)
     for back in (1, 2, 3):
         at = ends - back
-        last = last * 257 + np.where(at >= words.starts, words.raw[at], 0) + 1
+        last = last * 257 + np.where(at >= starts, words.raw[at], 0) + 1
     return 1 + last * 2654435761 % 4294967291 % ENDINGS
 
 
 def _word_ends(words: Words) -> np.ndarray:
-    blank = np.flatnonzero(np.isin(words.raw, list(b" \t\n\x0b\x0c\r")))
+    separates = np.zeros(256, dtype=bool)
+    separates[list(BLANKS)] = True
+    blank = np.flatnonzero(separates[words.raw])
     return blank[np.searchsorted(blank, words.starts)]
 
 
 def _sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys, the first value of each further column but the last, and its sum."""
-    keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-    return keys, *(c[first] for c in columns[:-1]), np.bincount(inverse, columns[-1], len(keys)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    begins = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
+    first = order[begins]
+    return keys[begins], *(c[first] for c in columns[:-1]), np.add.reduceat(columns[-1][order], begins)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,10 +74,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts += batch.num_rows
         for words in word_tables(batch.column(0).to_pylist()):
-            part = _sum_by_key(words.hashes, _endings(words, _word_ends(words)), np.ones(len(words.hashes)))
+            part = _sum_by_key(words.hashes, _endings(words, _word_ends(words)), np.ones(len(words.hashes), np.int64))
             held.append(part)
             size += len(part[0])
-            if size > 3_000_000:
+            if size > HELD:
                 yield flush()
                 size = 0
     if held:
@@ -89,13 +98,34 @@ class ClassModel:
     transitions: np.ndarray | None = None  # log10 chance of the column after the row
     totals: np.ndarray | None = None  # log10 of a class's tokens and words
 
-    def units(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit, count, and whether the word is a frequent one, for each word."""
-        at = np.minimum(np.searchsorted(self.words, words.hashes), max(len(self.words) - 1, 0))
-        known = self.words[at] == words.hashes if len(self.words) else np.zeros(len(at), bool)
+    @cached_property
+    def _begins(self) -> tuple[np.ndarray, int]:
+        """Where the frequent words with the same first 20 bits begin, and how many there are at most."""
+        sizes = np.bincount((self.words >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+        return np.cumsum(sizes) - sizes, int(sizes.max())
+
+    @cached_property
+    def count_logs(self) -> np.ndarray:
+        return np.log10(self.counts + 1.0)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place among the frequent ones, and whether it is one; others have any place."""
+        if not len(self.words):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        # Hashes are spread evenly, so this takes fewer steps than a binary search.
+        begins, most = self._begins
+        at = np.minimum(begins[(hashes >> np.uint64(44)).astype(np.int64)], len(self.words) - 1)
+        for _ in range(most - 1):
+            at += self.words[at] < hashes
+            np.minimum(at, len(self.words) - 1, out=at)
+        return at, self.words[at] == hashes
+
+    def units(self, words: Words, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The unit of each word, from its place among the frequent ones."""
         own = np.where(known, self.own[at], 0) if len(self.words) else np.zeros(len(at), np.int64)
-        counts = np.where(known, self.counts[at], 0) if len(self.words) else own
-        return np.where(own > 0, own, _endings(words, _word_ends(words))), counts, known
+        other = np.flatnonzero(own == 0)
+        own[other] = _endings(words, _word_ends(words), other)
+        return own
 
 
 def _with_ends(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -158,17 +188,17 @@ def _count_contexts(model: ClassModel) -> Callable[[Iterator[pa.RecordBatch]], I
 
         for batch in batches:
             for words in word_tables(batch.column(0).to_pylist()):
-                units = model.units(words)[0]
+                units = model.units(words, *model.find(words.hashes))
                 path = _with_ends(units, words.bounds)
                 other = units <= ENDINGS
                 # The last place is an end, so the first word has an end before it too.
                 at, classes = np.flatnonzero(path)[other], model.classes[path]
                 context = np.concatenate([classes[at - 1], CLASSES + classes[at + 1]]) if len(at) else at
                 word = np.tile(words.hashes[other], 2)
-                part = _sum_by_key(mix(word + context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), word, context, np.ones(len(word)))
+                part = _sum_by_key(mix(word + context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), word, context.astype(np.uint8), np.ones(len(word), np.int64))
                 held.append(part)
                 size += len(part[0])
-                if size > 3_000_000:
+                if size > HELD:
                     yield flush()
                     size = 0
         if held:
@@ -210,14 +240,15 @@ def _classified(docs: DataFrame, model: ClassModel, vocabulary: DataFrame, stage
         for batch in batches:
             columns, paths, rare, places = [[] for _ in range(3)], [], [], []
             for words in word_tables(batch.column(2).to_pylist()):
-                units, counts, known = model.units(words)
+                at, known = model.find(words.hashes)
                 a, b = words.bounds[:-1], words.bounds[1:]
-                classes = model.classes[units]
+                classes = model.classes[model.units(words, at, known)]
+                counted = np.zeros(len(at))
                 if len(model.words):
-                    at = np.minimum(np.searchsorted(model.words, words.hashes), len(model.words) - 1)
                     classes = np.where(known, model.word_classes[at], classes)
+                    counted = np.where(known, model.count_logs[at], 0)
                 path = _with_ends(classes, words.bounds).astype(np.uint8).tobytes()
-                seen = np.append(0, np.cumsum(np.where(known, np.log10(counts + 1.0), 0)))
+                seen = np.append(0, np.cumsum(counted))
                 n_seen = np.append(0, np.cumsum(known))
                 columns[0].append(b - a + 1)
                 columns[1].append(n_seen[b] - n_seen[a] + (model.texts > 0))
@@ -292,7 +323,7 @@ def fit(texts: DataFrame, stages: Stages) -> tuple[ClassModel, DataFrame]:
         table = np.zeros(UNITS * UNITS, dtype=np.int64)
         for batch in batches:
             for words in word_tables(batch.column(0).to_pylist()):
-                units = _with_ends(sent.value.units(words)[0], words.bounds)
+                units = _with_ends(sent.value.units(words, *sent.value.find(words.hashes)), words.bounds)
                 table += np.bincount(np.append(0, units[:-1]) * UNITS + units, minlength=len(table))
         found = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(table[found])], names=["pair", "n"])

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 BLANKS = b" \t\n\x0b\x0c\r"
-_CHUNK = 2 << 20
+_CHUNK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -231,6 +233,17 @@ def test_rare_words_get_the_class_of_their_neighbours(spark, stages, monkeypatch
     assert all(np.allclose(scores[0][i], scores[1][i]) for i in (1, 2, 3))
 
 
+def test_counting_words_takes_little_memory():
+    texts = (" ".join(map(str, range(i, i + 100_000))) for i in range(0, 2_900_000, 100_000))
+    tracemalloc.start()
+    try:
+        parts = class_model._count_words(pa.RecordBatch.from_pydict({"text": [t]}) for t in texts)
+        assert sum(part.num_rows for part in parts) == 2_900_001
+        assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, prose(1, 9) + "\nReleased under the MIT License.\nthe license of a driver"), (2, None), (3, "plain\ntext here now")], SCHEMA)
     found = licenses.find_notices(spark, docs, licenses.fit(spark, docs)).where("confirmed").collect()
